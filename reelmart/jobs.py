@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans import dimensions as dims
-from reelmart.plans import facts, reports
+from reelmart.operators import sessions
+from reelmart.plans import analytics, facts, history, quality, reports
 from reelmart.plans.star import Star
 from reelmart.sources.tables import Inputs
 
@@ -147,3 +148,198 @@ def avg_rating_by_genre_age_corrected(spark: SparkSession, base: str) -> DataFra
 def ratings_by_day_of_week(spark: SparkSession, base: str) -> DataFrame:
     """Rating count and mean by ISO weekday of the distinct ratings."""
     return reports.ratings_by_day_of_week(_star(spark, base, "corrected").corrected_rows)
+
+
+def rating_cube_gender_age_genre(spark: SparkSession, base: str) -> DataFrame:
+    """All subtotals of rating count and mean over gender, age band and genre."""
+    star = _star(spark, base, "corrected")
+    return reports.rating_cube_gender_age_genre(star.corrected_rows, star.dim_users, star.movie_genre_names)
+
+
+# ---- analytics ----------------------------------------------------------------------
+
+
+def ratings_by_occupation(spark: SparkSession, base: str) -> DataFrame:
+    """Rating volume and mean by the rater's occupation, unknown ones included."""
+    i = Inputs(spark, base)
+    return analytics.ratings_by_occupation(i.ratings, i.users, i.occupations)
+
+
+def rating_histogram_by_genre(spark: SparkSession, base: str) -> DataFrame:
+    """Distribution of rating values within each genre."""
+    i = Inputs(spark, base)
+    return analytics.rating_histogram_by_genre(i.ratings, i.movie_genres, i.genres)
+
+
+def approx_rating_quantiles_by_genre(spark: SparkSession, base: str) -> DataFrame:
+    """Median and quartiles of ratings within each genre."""
+    i = Inputs(spark, base)
+    return analytics.rating_quantiles_by_genre(i.ratings, i.movie_genres, i.genres)
+
+
+def top_rated_movies(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 best-rated movies with at least 50 ratings."""
+    i = Inputs(spark, base)
+    return analytics.top_rated_movies(i.ratings, i.movies)
+
+
+def most_rated_movies(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 movies with the most ratings."""
+    return analytics.most_rated_movies(Inputs(spark, base).ratings)
+
+
+def monthly_rating_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Rating volume, mean and distinct raters per calendar month over time."""
+    return analytics.monthly_rating_trend(Inputs(spark, base).ratings)
+
+
+def user_activity_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per-user rating count, distinct movies, mean rating and active period."""
+    return analytics.user_activity_summary(Inputs(spark, base).ratings)
+
+
+def genre_popularity_by_release_year(spark: SparkSession, base: str) -> DataFrame:
+    """Rating volume and mean per (release year, genre)."""
+    i = Inputs(spark, base)
+    return analytics.genre_popularity_by_release_year(i.ratings, i.movies, i.movie_genres, i.genres)
+
+
+def gender_rating_gap_by_genre(spark: SparkSession, base: str) -> DataFrame:
+    """Women's minus men's mean rating per genre."""
+    i = Inputs(spark, base)
+    return analytics.gender_rating_gap_by_genre(i.ratings, i.users, i.movie_genres, i.genres)
+
+
+def user_favorite_genre(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's most-rated genre."""
+    i = Inputs(spark, base)
+    return analytics.user_favorite_genre(i.ratings, i.movie_genres, i.genres)
+
+
+def am_pm_rating_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Rating volume and mean before and after noon."""
+    return analytics.am_pm_rating_summary(Inputs(spark, base).ratings)
+
+
+def movie_rank_within_genre(spark: SparkSession, base: str) -> DataFrame:
+    """Dense rank of movies (50+ ratings) by mean rating within each genre."""
+    i = Inputs(spark, base)
+    return analytics.movie_rank_within_genre(i.ratings, i.movie_genres, i.genres)
+
+
+def daily_ratings_moving_average(spark: SparkSession, base: str) -> DataFrame:
+    """Daily rating volume and mean with a trailing seven-day mean."""
+    return analytics.daily_ratings_moving_average(Inputs(spark, base).ratings)
+
+
+def first_rating_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly retention of users grouped by the month of their first rating."""
+    return analytics.first_rating_cohorts(Inputs(spark, base).ratings)
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, base: str) -> DataFrame:
+    """Sketch-based estimate of distinct raters per movie."""
+    return analytics.approx_distinct_raters_per_movie(Inputs(spark, base).ratings)
+
+
+def approx_distinct_users_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Sketch-based estimate of monthly active raters."""
+    return analytics.approx_distinct_users_by_month(Inputs(spark, base).ratings)
+
+
+def user_rating_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's ratings grouped into sessions split by 30 idle minutes."""
+    return sessions.rating_sessions(Inputs(spark, base).ratings)
+
+
+# ---- data quality -------------------------------------------------------------------
+
+
+def _tables(spark: SparkSession, base: str, names) -> dict[str, DataFrame]:
+    i = Inputs(spark, base)
+    return {n: getattr(i, n) for n in names}
+
+
+def audit_primary_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Declared primary keys broken by repeated or NULL ids."""
+    return quality.audit_primary_keys(_tables(spark, base, quality.PRIMARY_KEY_TABLES))
+
+
+def audit_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Orphan values of the five declared foreign keys."""
+    names = {n for c, _, p in quality.FOREIGN_KEYS for n in (c, p)}
+    return quality.audit_foreign_keys(_tables(spark, base, names))
+
+
+def distinct_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct ratings rows with their number of copies."""
+    return quality.distinct_ratings(Inputs(spark, base).ratings)
+
+
+def conflicting_rating_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Rating ids restated with different values."""
+    return quality.conflicting_rating_ids(Inputs(spark, base).ratings)
+
+
+def invalid_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Ratings rows with missing or out-of-range values or broken references."""
+    i = Inputs(spark, base)
+    return quality.invalid_ratings(i.ratings, i.users, i.movies)
+
+
+def late_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Ratings rated more than a day before the latest rating of a smaller id."""
+    return quality.late_ratings(Inputs(spark, base).ratings)
+
+
+def tag_usage_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Tag use counted over the folded (case, space, Unicode form) tag text."""
+    return quality.tag_usage_counts(Inputs(spark, base).tags)
+
+
+def staging_length_check(spark: SparkSession, base: str) -> DataFrame:
+    """Staged text values longer than the declared column length."""
+    return quality.staging_length_check(_tables(spark, base, ["users", "movies", "tags"]))
+
+
+def star_key_check(spark: SparkSession, base: str) -> DataFrame:
+    """Keys of the corrected star's fact and bridges that resolve to no dimension row."""
+    return quality.star_key_check(_star(spark, base, "corrected"))
+
+
+# ---- history ------------------------------------------------------------------------
+
+
+def scd2_user_history(spark: SparkSession, base: str) -> DataFrame:
+    """Type 2 history of user attributes with validity intervals."""
+    i = Inputs(spark, base)
+    return history.scd2_user_history(i.users, i.user_updates)
+
+
+def users_latest_state(spark: SparkSession, base: str) -> DataFrame:
+    """Type 1: each user's current attributes after all updates."""
+    i = Inputs(spark, base)
+    return history.users_latest_state(i.users, i.user_updates)
+
+
+def scd0_dim_tags(spark: SparkSession, base: str) -> DataFrame:
+    """Type 0 tag dimension: tags seen before 2020 keep keys, later texts appended."""
+    return history.scd0_dim_tags(Inputs(spark, base).tags, history.TYPE0_CUTOFF)
+
+
+def scd0_dim_date(spark: SparkSession, base: str) -> DataFrame:
+    """Type 0 date dimension: dates before 2020 keep keys, later dates appended."""
+    return history.scd0_dim_date(Inputs(spark, base).ratings, history.TYPE0_CUTOFF)
+
+
+def movie_attributes(spark: SparkSession, base: str) -> DataFrame:
+    """Movie dimension with sorted genre-name and tag-text lists."""
+    star = _star(spark, base)
+    i = star.inputs
+    return history.movie_attributes(star.dim_movies, i.movie_genres, i.genres, i.tags)
+
+
+def age_band_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Users' raw ages banded through the age-band lookup table."""
+    i = Inputs(spark, base)
+    return history.age_band_lookup(i.users, i.age_bands)

@@ -65,23 +65,22 @@ def dense_rank(
     values = df.select(*partition_cols, *order_cols).distinct()
     order = [F.col(c).asc_nulls_last() for c in partition_cols] + _sort_order(order_cols, descending)
     laid = range_layout(values, order)
-    firsts = laid.groupBy("_part", *partition_cols).agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    earlier = Window.partitionBy(*partition_cols).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    groups = [f"_g{i}" for i in range(len(partition_cols))]
+    firsts = laid.groupBy(
+        F.col("_part").alias("_fpart"), *[F.col(c).alias(g) for c, g in zip(partition_cols, groups)]
+    ).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_fpart").rowsBetween(Window.unboundedPreceding, -1)
     firsts = firsts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    cond = [F.col("_part") == F.col("_fpart")] + [
+        F.col(c).eqNullSafe(F.col(g)) for c, g in zip(partition_cols, groups)
+    ]
     if partition_cols:
-        cond = [laid["_part"] == firsts["_part"]] + [
-            laid[c].eqNullSafe(firsts[c]) for c in partition_cols
-        ]
         joined = laid.join(firsts, cond)
     else:
         # One row per range partition: its size is bounded by the partition count.
-        joined = laid.join(F.broadcast(firsts), laid["_part"] == firsts["_part"])
-    rank = (firsts["_before"] + laid["_pos"] - firsts["_first"] + 1).cast("bigint")
-    return joined.select(*[laid[c] for c in partition_cols], *[laid[c] for c in order_cols], rank.alias(rank_col))
+        joined = laid.join(F.broadcast(firsts), cond)
+    rank = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
+    return joined.select(*partition_cols, *order_cols, rank.alias(rank_col))
 
 
 def dense_key(df: DataFrame, value_col: str, key_col: str) -> DataFrame:

@@ -161,3 +161,34 @@ def ratings_by_day_of_week(rows: DataFrame) -> DataFrame:
         .orderBy("day_of_week")
         .select("day_of_week", weekday_name(F.col("day_of_week")).alias("day_string"), "rating_count", "avg_rating")
     )
+
+
+def rating_cube_gender_age_genre(
+    rows: DataFrame, dim_users: DataFrame, movie_genre_names: DataFrame
+) -> DataFrame:
+    """Rating count and mean over every subset of {gender, age band, genre}.
+
+    ``rolled_up`` is the bitmask of dimensions summed away (4 gender, 2 age band,
+    1 genre). A rating counts once per group even when its user has several
+    dimension rows or its movie several genres: each base row is expanded to the
+    eight grouping sets, and (grouping set, rating) pairs are de-duplicated before
+    counting.
+    """
+    rating_cols = ["id", "user_id", "movie_id", "rating", "rated_at"]
+    attrs = dim_users.select(F.col("dim_user_id").alias("user_id"), "gender", "age_group").distinct()
+    genres = movie_genre_names.select(F.col("dim_movie_id").alias("movie_id"), "genre")
+    base = rows.join(attrs, "user_id").join(genres, "movie_id")
+    expanded = base.select(
+        *rating_cols, "gender", "age_group", "genre",
+        F.explode(F.array(*[F.lit(m).cast("bigint") for m in range(8)])).alias("rolled_up"),
+    )
+
+    def kept(col: str, bit: int) -> Column:
+        return F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(col)).alias(col)
+
+    grouped = expanded.select(
+        "rolled_up", kept("gender", 4), kept("age_group", 2), kept("genre", 1), *rating_cols
+    ).distinct()
+    return grouped.groupBy("gender", "age_group", "genre", "rolled_up").agg(
+        F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("avg_rating")
+    )
