@@ -120,3 +120,13 @@ def calendar_attributes(d: Column, iso: bool) -> list[Column]:
         weekday_name(dow).alias("day_string"),
         month_name(month).alias("month_string"),
     ]
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime, independent of any time zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{value.strftime('%Y-%m-%d %H:%M:%S.%f')}'")
+
+
+def ntz_from_epoch_micros(micros: Column) -> Column:
+    """The wall-clock timestamp ``micros`` microseconds after 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))

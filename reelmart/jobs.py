@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans import dimensions as dims
 from reelmart.operators import sessions
-from reelmart.plans import analytics, facts, history, quality, reports
+from reelmart.plans import analytics, facts, history, loads, quality, refresh, reports
+from reelmart.session import work_location
+from reelmart.sources import csv_records
 from reelmart.plans.star import Star
-from reelmart.sources.tables import Inputs
+from reelmart.sources.tables import Inputs, stream_path
+from reelmart.streaming import ratings as stream
 
 
 def _star(spark: SparkSession, base: str, mode: str = "as_written") -> Star:
@@ -343,3 +346,122 @@ def age_band_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Users' raw ages banded through the age-band lookup table."""
     i = Inputs(spark, base)
     return history.age_band_lookup(i.users, i.age_bands)
+
+
+# ---- CSV loads ----------------------------------------------------------------------
+
+
+def _uploads(spark: SparkSession, base: str) -> DataFrame:
+    return Inputs(spark, base).upload_lines
+
+
+def load_ratings_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Typed staging rows of the accepted ratings.csv records."""
+    return csv_records.accepted(_uploads(spark, base), csv_records.SPECS["ratings.csv"])
+
+
+def load_tags_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Typed staging rows of the accepted tags.csv records."""
+    return csv_records.accepted(_uploads(spark, base), csv_records.SPECS["tags.csv"])
+
+
+def load_users_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Typed staging rows of the accepted users.csv records."""
+    return csv_records.accepted(_uploads(spark, base), csv_records.SPECS["users.csv"])
+
+
+def load_movies_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Typed staging rows of the accepted movies.csv records."""
+    return csv_records.accepted(_uploads(spark, base), csv_records.SPECS["movies.csv"])
+
+
+def rejected_csv_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every record the four loads reject, with the reason."""
+    return csv_records.rejected(_uploads(spark, base))
+
+
+def load_line_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Records, loaded and rejected per uploaded file."""
+    return csv_records.line_counts(_uploads(spark, base))
+
+
+def merge_loaded_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """The ratings table upserted with the accepted ratings.csv batch, one row per id."""
+    i = Inputs(spark, base)
+    batch = csv_records.accepted(i.upload_lines, csv_records.SPECS["ratings.csv"], keep_line_no=True)
+    return loads.merge_ratings(i.ratings, batch)
+
+
+# ---- refresh ------------------------------------------------------------------------
+
+
+def full_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Full refresh of the original star into a new output location; rows per table."""
+    return refresh.full_refresh(spark, base, work_location(spark, "full_refresh"))
+
+
+def full_refresh_corrected(spark: SparkSession, base: str) -> DataFrame:
+    """Full refresh of the corrected star (fact, bridges, ISO dates); rows per table."""
+    return refresh.full_refresh(spark, base, work_location(spark, "full_refresh_corrected"), mode="corrected")
+
+
+def refresh_restart(spark: SparkSession, base: str) -> DataFrame:
+    """A full refresh stopped after the time dimension and started again; rows per table."""
+    return refresh.refresh_with_restart(spark, base, work_location(spark, "refresh_restart"), stop_after="dim_time")
+
+
+# ---- streaming ----------------------------------------------------------------------
+
+
+def _stream_paths(spark: SparkSession, name: str) -> stream.StreamPaths:
+    return stream.StreamPaths(work_location(spark, name))
+
+
+def stream_ratings_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Stream ratings.csv records into a typed sink with a quarantine, exactly once."""
+    paths = _stream_paths(spark, "stream_ratings_ingest")
+    stream.run_ratings_ingest(spark, stream_path(base, "upload_lines"), paths)
+    return stream.current_ingested(spark, paths)
+
+
+def stream_dedupe_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Stream ratings, passing each rating id on once."""
+    paths = _stream_paths(spark, "stream_dedupe_ratings")
+    stream.run_dedupe(spark, stream_path(base, "ratings"), paths)
+    return stream.current_deduplicated(spark, paths)
+
+
+def stream_hourly_rating_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Stream ratings into one-hour event-time windows with count and mean."""
+    paths = _stream_paths(spark, "stream_hourly_rating_counts")
+    stream.run_hourly_counts(spark, stream_path(base, "ratings"), paths)
+    return stream.current_hourly_counts(spark, paths)
+
+
+def stream_movie_running_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Stream ratings into running per-movie count, sum, mean and latest time."""
+    paths = _stream_paths(spark, "stream_movie_running_stats")
+    stream.run_movie_stats(spark, stream_path(base, "ratings"), paths)
+    return stream.current_movie_stats(spark, paths)
+
+
+def stream_daily_top_movies(spark: SparkSession, base: str) -> DataFrame:
+    """Stream ratings into per-day movie counts; the ten most-rated movies of each day."""
+    paths = _stream_paths(spark, "stream_daily_top_movies")
+    stream.run_daily_movie_counts(spark, stream_path(base, "ratings"), paths)
+    return stream.current_daily_top(spark, paths)
+
+
+def stream_user_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Stream ratings into per-user sessions split by 30 idle minutes."""
+    paths = _stream_paths(spark, "stream_user_sessions")
+    stream.run_user_sessions(spark, stream_path(base, "ratings"), paths)
+    return stream.current_user_sessions(spark, paths)
+
+
+def stream_fact_append(spark: SparkSession, base: str) -> DataFrame:
+    """Stream ratings into the corrected fact, appending date and time members with stable keys."""
+    paths = _stream_paths(spark, "stream_fact_append")
+    i = Inputs(spark, base)
+    stream.run_fact_append(spark, stream_path(base, "ratings"), i.users, i.occupations, paths)
+    return stream.current_fact(spark, paths)

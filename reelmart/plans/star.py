@@ -76,6 +76,11 @@ class Star:
     def movie_genre_names(self) -> DataFrame:
         return genres_of_movies(self.bridge_movie_genres, self.dim_genres)
 
+    def with_tables(self, **tables: DataFrame) -> "Star":
+        """Use already built tables (for example, ones read back after writing) for later builds."""
+        self.__dict__.update(tables)
+        return self
+
     def published(self) -> dict[str, DataFrame]:
         """The tables a refresh publishes, by their published names."""
         tables = {

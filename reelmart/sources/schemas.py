@@ -36,11 +36,13 @@ LENGTH_LIMITS: dict[tuple[str, str], int] = {
 }
 
 
-def struct_type(name: str) -> T.StructType:
-    """The declared schema of table ``name`` as a StructType."""
-    return T._parse_datatype_string(SCHEMAS[name])
+_TYPES = {"bigint": T.LongType(), "string": T.StringType(), "timestamp_ntz": T.TimestampNTZType()}
 
 
-def column_types(name: str) -> list[tuple[str, str]]:
-    """(column, type) pairs of table ``name`` in declared order."""
-    return [(f.name, f.dataType.simpleString()) for f in struct_type(name).fields]
+def struct_type(name: str) -> T.StructType:
+    """The declared schema of table ``name`` as a StructType (no session needed)."""
+    fields = []
+    for part in SCHEMAS[name].split(","):
+        column, type_name = part.split()
+        fields.append(T.StructField(column, _TYPES[type_name], True))
+    return T.StructType(fields)

@@ -32,3 +32,12 @@ class Inputs:
         if name in SCHEMAS:
             return read_table(self.spark, self.base, name)
         raise AttributeError(name)
+
+
+def stream_path(base: str, name: str) -> str:
+    """Path of table ``name`` for a file stream source.
+
+    File streams read folders or globs, not a single file; a one-character class
+    makes the path a glob that still matches exactly this table (file or folder).
+    """
+    return f"{base.rstrip('/')}/{name}.parque[t]"
