@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans import dimensions as dims
 from reelmart.operators import sessions
-from reelmart.plans import analytics, facts, history, loads, quality, refresh, reports
+from reelmart.plans import analytics, facts, history, learning, loads, quality, refresh, reports, sentiment, similarity
 from reelmart.session import work_location
 from reelmart.sources import csv_records
 from reelmart.plans.star import Star
@@ -465,3 +465,27 @@ def stream_fact_append(spark: SparkSession, base: str) -> DataFrame:
     i = Inputs(spark, base)
     stream.run_fact_append(spark, stream_path(base, "ratings"), i.users, i.occupations, paths)
     return stream.current_fact(spark, paths)
+
+
+# ---- models -------------------------------------------------------------------------
+
+
+def similar_movies(spark: SparkSession, base: str) -> DataFrame:
+    """Ten most cosine-similar movies per movie over at least 20 common raters."""
+    return similarity.similar_movies(Inputs(spark, base).ratings)
+
+
+def movie_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Ten unrated movies per user from an ALS model of the rating matrix."""
+    return learning.movie_recommendations(Inputs(spark, base).ratings)
+
+
+def rating_prediction(spark: SparkSession, base: str) -> DataFrame:
+    """Train/test error of rating predictors (global mean, biases, ALS)."""
+    i = Inputs(spark, base)
+    return learning.rating_prediction(i.ratings, i.users, i.movies, i.movie_genres)
+
+
+def tag_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Lexicon sentiment score and label of each distinct tag text."""
+    return sentiment.tag_sentiment(Inputs(spark, base).tags)
