@@ -25,7 +25,8 @@ from reelmart.sources import csv_records
 from reelmart.sources.schemas import SCHEMAS, struct_type
 from reelmart.streaming.sinks import BatchLog, event_time
 
-# Late rows up to 60 days behind the newest event time are still counted.
+# Rows up to 60 days behind the newest event time already seen are still counted;
+# rows later than the bound are dropped and their state is released.
 ALLOWED_LATENESS = "61 days"
 RATINGS_SCHEMA = struct_type("ratings")
 
@@ -137,7 +138,10 @@ HOURLY = T.StructType(
 )
 
 
-def run_hourly_counts(spark: SparkSession, ratings_path: str, paths: StreamPaths, max_files_per_trigger=None) -> None:
+def run_hourly_counts(
+    spark: SparkSession, ratings_path: str, paths: StreamPaths, max_files_per_trigger=None,
+    allowed_lateness: str = ALLOWED_LATENESS,
+) -> None:
     """Count ratings per one-hour event-time window, accepting rows up to 60 days late.
 
     Window state older than the watermark is dropped, so state stays bounded;
@@ -147,7 +151,7 @@ def run_hourly_counts(spark: SparkSession, ratings_path: str, paths: StreamPaths
     windows = (
         stream.where(F.col("rated_at").isNotNull())
         .withColumn("_event", event_time(F.col("rated_at")))
-        .withWatermark("_event", ALLOWED_LATENESS)
+        .withWatermark("_event", allowed_lateness)
         .groupBy(F.window("_event", "1 hour"))
         .agg(
             F.count(F.lit(1)).alias("rating_count"),
@@ -210,13 +214,16 @@ DAILY_COUNTS = T.StructType(
 )
 
 
-def run_daily_movie_counts(spark: SparkSession, ratings_path: str, paths: StreamPaths, max_files_per_trigger=None) -> None:
+def run_daily_movie_counts(
+    spark: SparkSession, ratings_path: str, paths: StreamPaths, max_files_per_trigger=None,
+    allowed_lateness: str = ALLOWED_LATENESS,
+) -> None:
     """Keep per-day, per-movie rating counts current; late rows update their day."""
     stream = read_stream(spark, ratings_path, "ratings", max_files_per_trigger)
     counts = (
         stream.where(F.col("rated_at").isNotNull() & F.col("movie_id").isNotNull())
         .withColumn("_event", event_time(F.col("rated_at")))
-        .withWatermark("_event", ALLOWED_LATENESS)
+        .withWatermark("_event", allowed_lateness)
         .groupBy(F.window("_event", "1 day"), "movie_id")
         .agg(F.count(F.lit(1)).alias("rating_count"), F.min("rated_at").alias("_any"))
     )
@@ -246,7 +253,10 @@ SESSIONS = T.StructType(
 )
 
 
-def run_user_sessions(spark: SparkSession, ratings_path: str, paths: StreamPaths, max_files_per_trigger=None) -> None:
+def run_user_sessions(
+    spark: SparkSession, ratings_path: str, paths: StreamPaths, max_files_per_trigger=None,
+    allowed_lateness: str = ALLOWED_LATENESS,
+) -> None:
     """Sessionise users' ratings as they stream in, re-emitting sessions late rows change.
 
     Distinct rows (all five columns) pass a checkpointed de-duplication within the
@@ -259,7 +269,7 @@ def run_user_sessions(spark: SparkSession, ratings_path: str, paths: StreamPaths
     rows = (
         stream.where(F.col("user_id").isNotNull() & F.col("rated_at").isNotNull())
         .withColumn("_event", event_time(F.col("rated_at")))
-        .withWatermark("_event", ALLOWED_LATENESS)
+        .withWatermark("_event", allowed_lateness)
         .dropDuplicates([*RATING_COLUMNS, "_event"])
         .drop("_event")
     )
@@ -295,7 +305,7 @@ TIME_KEYS = T.StructType([T.StructField("dim_time_id", T.LongType()), T.StructFi
 
 def run_fact_append(
     spark: SparkSession, ratings_path: str, users: DataFrame, occupations: DataFrame, paths: StreamPaths,
-    max_files_per_trigger=None,
+    max_files_per_trigger=None, allowed_lateness: str = ALLOWED_LATENESS,
 ) -> None:
     """Append arriving ratings to the corrected fact, adding date and time members with stable keys.
 
@@ -310,7 +320,7 @@ def run_fact_append(
     rows = (
         stream.where(F.col("rated_at").isNotNull())
         .withColumn("_event", event_time(F.col("rated_at")))
-        .withWatermark("_event", ALLOWED_LATENESS)
+        .withWatermark("_event", allowed_lateness)
         .dropDuplicates([*RATING_COLUMNS, "_event"])
         .drop("_event")
     )
