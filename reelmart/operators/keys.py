@@ -97,3 +97,24 @@ def dense_key_small(df: DataFrame, value_col: str, key_col: str) -> DataFrame:
     values = df.select(value_col).distinct()
     w = Window.orderBy(F.col(value_col).asc_nulls_last())
     return values.select(F.row_number().over(w).cast("bigint").alias(key_col), value_col)
+
+
+def dense_key_bucketed(df: DataFrame, value_col: str, key_col: str, bucket: Column, buckets: int) -> DataFrame:
+    """Same numbering as :func:`dense_key` for a domain cut into ``buckets`` ordered buckets.
+
+    ``bucket`` maps each non-NULL value to 0..buckets-1 so that bucket order agrees
+    with value order, and the domain bounds the values per bucket (for example one
+    bucket per second of the day, at most a million microsecond values each). Each
+    value's key is the count of values in earlier buckets (one row per bucket) plus
+    its position in its bucket. Deterministic, so nothing needs checkpointing.
+    """
+    values = df.select(value_col).distinct()
+    tagged = values.withColumn("_b", F.coalesce(bucket, F.lit(buckets)))  # NULL gets the last bucket
+    sizes = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)  # one row per bucket
+    offsets = sizes.select("_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("_b").orderBy(F.col(value_col).asc_nulls_last())
+    numbered = tagged.withColumn("_pos", F.row_number().over(inside))
+    # At most `buckets + 1` rows: a bounded broadcast.
+    joined = numbered.join(F.broadcast(offsets), "_b")
+    return joined.select((F.col("_before") + F.col("_pos")).cast("bigint").alias(key_col), value_col)

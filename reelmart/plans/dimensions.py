@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.calendar import (
+    MICROS_PER_SECOND,
     age_group,
     am_pm,
     calendar_attributes,
@@ -19,7 +20,7 @@ from reelmart.functions.calendar import (
     time_of_day_micros,
     to_date,
 )
-from reelmart.operators.keys import dense_key, dense_key_small
+from reelmart.operators.keys import dense_key, dense_key_bucketed, dense_key_small
 
 
 def dim_users(users: DataFrame, occupations: DataFrame) -> DataFrame:
@@ -69,17 +70,22 @@ def dim_tags(tags: DataFrame) -> DataFrame:
     return keyed.select("dim_tags_id", "tag")
 
 
+SECONDS_PER_DAY = 86_400
+
+
 def _time_members(ratings: DataFrame) -> DataFrame:
+    """Distinct times of day numbered in order, NULL last.
+
+    Times of day form a bounded domain: one bucket per second of the day, each with
+    at most a million microsecond values, so keys come from per-second offsets.
+    """
     tod = ratings.select(time_of_day_micros(F.col("rated_at")).alias("timestamp"))
-    return dense_key(tod, "timestamp", "dim_time_id")
+    second = F.floor(F.col("timestamp") / F.lit(MICROS_PER_SECOND))
+    return dense_key_bucketed(tod, "timestamp", "dim_time_id", second, SECONDS_PER_DAY)
 
 
 def dim_time(ratings: DataFrame) -> DataFrame:
-    """Distinct times of day (microseconds since midnight) with hour and AM/PM.
-
-    Sub-second times make this domain unbounded, so keys come from the range
-    layout rather than a single global window.
-    """
+    """Distinct times of day (microseconds since midnight) with hour and AM/PM."""
     keyed = _time_members(ratings)
     hour = hour_of_micros(F.col("timestamp"))
     return keyed.select("dim_time_id", "timestamp", hour.alias("hour"), am_pm(hour).alias("am_pm"))

@@ -98,3 +98,14 @@ def test_age_bands_edges(spark):
     got = [r.g for r in df.select(age_group(F.col("age")).alias("g")).collect()]
     assert got == ["Under 18", "Under 18", "18-24", "18-24", "25-34", "25-34", "35-44", "35-44",
                    "45-54", "45-54", "55+", "Unknown"]
+
+
+def test_bucketed_key_equals_range_key(spark):
+    from reelmart.operators.keys import dense_key_bucketed
+
+    rng = random.Random(5)
+    values = [rng.randrange(0, 86_400_000_000) for _ in range(5000)] + [rng.randrange(0, 50) for _ in range(50)] + [None]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    bucket = F.floor(F.col("v") / F.lit(1_000_000))
+    got = {r.v: r.k for r in dense_key_bucketed(df, "v", "k", bucket, 86_400).collect()}
+    assert got == {r.v: r.k for r in dense_key(df, "v", "k").collect()}
