@@ -1,4 +1,4 @@
-"""Full refresh of the star: staging, dimensions, fact, publish, discard staging.
+"""Full refresh of the star: typed staging scans, dimensions, fact, row counts, publish.
 
 The refresh is a sequence of steps, each of which writes one table with Spark's
 commit protocol. A step is complete when its ``_SUCCESS`` marker exists, so a
@@ -8,7 +8,6 @@ write is redone in overwrite mode, and nothing is duplicated.
 
 Layout under the output location::
 
-    _runs/<run id>/staging/<input>.parquet   typed copies of the inputs (removed at the end)
     _runs/<run id>/tables/<table>            the star tables of that run
     _runs/<run id>/row_counts                rows written per table
     _published/<time>-<run id>               one empty marker per published run
@@ -46,10 +45,48 @@ class RefreshStopped(RuntimeError):
     """Raised after the named step when a refresh is asked to stop there."""
 
 
+class _StagedInputs(Inputs):
+    """Inputs served from the staging frames."""
+
+    def __init__(self, spark: SparkSession, base: str, staged: dict[str, DataFrame]):
+        super().__init__(spark, base)
+        self._staged = staged
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        if name in self._staged:
+            return self._staged[name]
+        return super().__getattr__(name)
+
+
 def _complete(files: HadoopFiles, path: str) -> bool:
     return files.exists(f"{path}/_SUCCESS")
 
 
+def _build(spark, files, run, mode, staging, input_dir, counts_path, step_done) -> None:
+    """Write every table of the run that is not complete yet, then the row counts."""
+    for name in REFRESH_INPUTS[mode]:
+        step_done(name)
+    star = Star(_StagedInputs(spark, input_dir, staging), mode)
+    written: dict[str, DataFrame] = {}
+    for name in DIMENSIONS + FACT_TABLES[mode]:
+        target = f"{run}/tables/{name}"
+        if not _complete(files, target):
+            # Facts are built from the dimensions as written, so their keys agree
+            # even when the dimensions were written before a restart.
+            star.with_tables(**written)
+            getattr(star, name).write.mode("overwrite").parquet(target)
+        written[name] = spark.read.parquet(target)
+        step_done(name)
+    if not _complete(files, counts_path):
+        rows = [(name, df.count()) for name, df in written.items()]
+        spark.createDataFrame(rows, "table_name string, row_count bigint").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(counts_path)
+    step_done("row_counts")
+
+
 def run_id(spark: SparkSession, input_dir: str, mode: str) -> str:
     files = HadoopFiles(spark)
     parts = [mode] + [files.signature(table_path(input_dir, n)) for n in REFRESH_INPUTS[mode]]
@@ -100,37 +137,14 @@ def full_refresh(
             raise RefreshStopped(name)
 
     if not (published and _complete(files, counts_path)):
-        staging = f"{run}/staging"
-        for name in REFRESH_INPUTS[mode]:
-            target = table_path(staging, name)
-            if not _complete(files, target):
-                read_table(spark, input_dir, name).write.mode("overwrite").parquet(target)
-            step_done(name)
-
-        star = Star(Inputs(spark, staging), mode)
-        written: dict[str, DataFrame] = {}
-        for name in DIMENSIONS + FACT_TABLES[mode]:
-            target = f"{run}/tables/{name}"
-            if not _complete(files, target):
-                # Facts are built from the dimensions as written, so their keys agree
-                # even when the dimensions were written before a restart.
-                star.with_tables(**written)
-                getattr(star, name).write.mode("overwrite").parquet(target)
-            written[name] = spark.read.parquet(target)
-            step_done(name)
-
-        if not _complete(files, counts_path):
-            rows = [(name, df.count()) for name, df in written.items()]
-            spark.createDataFrame(rows, "table_name string, row_count bigint").coalesce(1).write.mode(
-                "overwrite"
-            ).parquet(counts_path)
-        step_done("row_counts")
-
+        # Staging: the inputs scanned with their declared schemas. The inputs are
+        # typed Parquet already, so no copy is written: each table build reads only
+        # the columns it needs, and a restart re-reads the unchanged inputs.
+        staging = {name: read_table(spark, input_dir, name) for name in REFRESH_INPUTS[mode]}
+        _build(spark, files, run, mode, staging, input_dir, counts_path, step_done)
         if not published:
             files.touch(f"{output_dir}/_published/{int(time.time() * 1000):015d}-{rid}")
         step_done("publish")
-        if files.exists(staging):
-            files.delete(staging)
 
     return spark.read.parquet(counts_path).select("table_name", F.col("row_count").cast("bigint"))
 

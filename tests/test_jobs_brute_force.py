@@ -113,13 +113,17 @@ def test_merge_loaded_ratings_brute_force(spark):
 
 
 def test_similar_movies_blocks_do_not_change_result(spark):
+    import math
+
     base = data_dir("sf0.01")
-    ratings = read_table(spark, base, "ratings")
-    prefs = similarity.preferences(ratings)
-    one = {(r.a, r.b): (r.n, round(r.dot, 6), round(r.na, 6)) for r in similarity.co_rating_sums(prefs).collect()}
-    many = {(r.a, r.b): (r.n, round(r.dot, 6), round(r.na, 6))
-            for r in similarity.co_rating_sums(prefs, block_users=97, block_movies=41).collect()}
-    assert one == many
+    prefs = similarity.preferences(read_table(spark, base, "ratings"))
+    one = {(r.a, r.b): tuple(r)[2:] for r in similarity.co_rating_sums(prefs).collect()}
+    many = {(r.a, r.b): tuple(r)[2:] for r in similarity.co_rating_sums(prefs, block_users=97, block_movies=41).collect()}
+    assert set(one) == set(many)
+    for k, (n, dot, na, nb) in one.items():
+        m = many[k]
+        assert n == m[0]
+        assert all(math.isclose(x, y, rel_tol=1e-12) for x, y in zip((dot, na, nb), m[1:]))
 
 
 def test_recommendations_are_unrated_and_ten(spark):
@@ -163,7 +167,7 @@ def test_refresh_is_repeatable_and_restartable(spark, scratch):
     again = {tuple(r) for r in refresh.full_refresh(spark, base, once).collect()}
     assert again == first
     assert {n: Counter(norm_rows(df.collect())) for n, df in refresh.published_tables(spark, once).items()} == snapshot
-    assert not os.path.exists(os.path.join(refresh.published_run(spark, once).replace("file:", ""), "staging"))
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()  # nothing left cached
     for stop in ["ratings", "dim_tags", "fact_ratings", "row_counts"]:
         out = os.path.join(scratch, f"restart-{stop}")
         with pytest.raises(refresh.RefreshStopped):
