@@ -108,7 +108,7 @@ def calendar_attributes(d: Column, iso: bool) -> list[Column]:
     """year, month, day, day_of_week, day_string, month_string of date ``d``.
 
     ``iso`` numbers weekdays Monday = 1; otherwise they count from Sunday = 1 while
-    the names still start at 'Monday', the labelling of the original date dimension.
+    the names still start at 'Monday', the labelling of the as-written date dimension.
     """
     dow = iso_weekday(d) if iso else sunday_first_weekday(d)
     month = F.month(d).cast("bigint")

@@ -51,7 +51,7 @@ def dim_time_minutes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, base: str) -> DataFrame:
-    """Date dimension with the original weekday labelling."""
+    """Date dimension with the as-written weekday labelling."""
     return _star(spark, base).dim_date
 
 
@@ -69,7 +69,7 @@ def dim_genres(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fact_ratings(spark: SparkSession, base: str) -> DataFrame:
-    """The original rating fact with its seven inner joins."""
+    """The as-written rating fact with its seven inner joins."""
     return _star(spark, base).fact_ratings
 
 
@@ -98,7 +98,7 @@ def fact_rejected_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ratings_by_gender_genre(spark: SparkSession, base: str) -> DataFrame:
-    """Report 1 over the original fact: rating count by gender and genre."""
+    """Report 1 over the as-written fact: rating count by gender and genre."""
     star = _star(spark, base)
     return reports.ratings_by_gender_genre(star.fact_ratings, star.dim_users, star.dim_genres)
 
@@ -109,19 +109,19 @@ def avg_rating_by_release_year(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ratings_by_hour(spark: SparkSession, base: str) -> DataFrame:
-    """Report 3 over the original fact: rating count per hour of day."""
+    """Report 3 over the as-written fact: rating count per hour of day."""
     star = _star(spark, base)
     return reports.ratings_by_hour(star.fact_ratings, star.dim_time)
 
 
 def avg_rating_by_month(spark: SparkSession, base: str) -> DataFrame:
-    """Report 4 over the original fact: mean rating by calendar month."""
+    """Report 4 over the as-written fact: mean rating by calendar month."""
     star = _star(spark, base)
     return reports.avg_rating_by_month(star.fact_ratings, star.dim_date)
 
 
 def avg_rating_by_genre_age(spark: SparkSession, base: str) -> DataFrame:
-    """Report 5 over the original fact: mean rating by genre and age band."""
+    """Report 5 over the as-written fact: mean rating by genre and age band."""
     star = _star(spark, base)
     return reports.avg_rating_by_genre_age(star.fact_ratings, star.dim_users, star.dim_genres)
 
@@ -396,7 +396,7 @@ def merge_loaded_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """Full refresh of the original star into a new output location; rows per table."""
+    """Full refresh of the as-written star into a new output location; rows per table."""
     return refresh.full_refresh(spark, base, work_location(spark, "full_refresh"))
 
 

@@ -115,7 +115,7 @@ def dim_date(ratings: DataFrame, iso: bool = False) -> DataFrame:
     """Distinct rating dates numbered 1..n, NULL last, with calendar attributes.
 
     Rating dates span a bounded calendar (one row per day), so one global window
-    numbers them. ``iso=False`` keeps the original weekday labelling (Sunday
+    numbers them. ``iso=False`` keeps the as-written weekday labelling (Sunday
     counted as day 1 and named 'Monday'); ``iso=True`` numbers Monday = 1.
     """
     days = ratings.select(to_date(F.col("rated_at")).alias("timestamp"))

@@ -1,6 +1,6 @@
 """Rating facts and bridges.
 
-``fact_ratings`` reproduces the original load: seven inner joins, including its
+``fact_ratings`` reproduces the as-written load: seven inner joins, including its
 mismatched keys (the rating id joined to a tag's movie id, the tag row id joined to
 the tag rank, the source genre id joined to the genre rank), so every rating is
 repeated once per genre link and matched tag row.
@@ -51,7 +51,7 @@ def fact_ratings(
     tags: DataFrame,
     dim_tags: DataFrame,
 ) -> DataFrame:
-    """The original fact: bag semantics over all seven joins.
+    """The as-written fact: bag semantics over all seven joins.
 
     The tag joins are the selective ones (a rating survives only when its id equals
     the movie id of a tag row whose row id is a tag rank), so they run first and the

@@ -1,4 +1,4 @@
-"""The five dashboard reports, over the original fact and over the corrected star.
+"""The five dashboard reports, over the as-written fact and over the corrected star.
 
 Every report aggregates the fact to the grain of the dimension it joins before the
 join (partial aggregation absorbs hot keys), so joins and shuffles carry one row
@@ -22,11 +22,11 @@ def _sum_count(rating: str = "rating") -> list[Column]:
     return [F.sum(rating).alias("_sum"), F.count(rating).alias("_cnt")]
 
 
-# ---- over the original fact -------------------------------------------------------
+# ---- over the as-written fact -------------------------------------------------------
 
 
 def ratings_by_gender_genre(fact: DataFrame, dim_users: DataFrame, dim_genres: DataFrame) -> DataFrame:
-    """Rating count by gender and genre; repeated users rows multiply, as in the original."""
+    """Rating count by gender and genre; repeated users rows multiply, as written."""
     per_key = fact.groupBy("dim_user_id", "dim_genres_id").agg(F.count(F.lit(1)).alias("_n"))
     joined = per_key.join(dim_users.select("dim_user_id", "gender"), "dim_user_id").join(
         F.broadcast(dim_genres), "dim_genres_id"

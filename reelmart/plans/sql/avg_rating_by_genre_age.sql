@@ -1,4 +1,4 @@
--- Report 5 over the original fact: mean rating by genre and age band.
+-- Report 5 over the as-written fact: mean rating by genre and age band.
 WITH dim_users AS (
   SELECT u.id AS dim_user_id,
          CASE WHEN u.age < 18 THEN 'Under 18'

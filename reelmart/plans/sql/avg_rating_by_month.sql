@@ -1,4 +1,4 @@
--- Report 4 over the original fact: mean rating by calendar month, January first.
+-- Report 4 over the as-written fact: mean rating by calendar month, January first.
 WITH dim_users AS (
   SELECT u.id AS dim_user_id FROM users u JOIN occupations o ON u.occupation_id = o.id
 ),

@@ -1,4 +1,4 @@
--- Date dimension with the original labelling: Sunday is day 1 and named 'Monday'.
+-- Date dimension with the as-written labelling: Sunday is day 1 and named 'Monday'.
 WITH d AS (SELECT DISTINCT CAST(rated_at AS DATE) AS dt FROM ratings)
 SELECT row_number() OVER (ORDER BY dt ASC NULLS LAST) AS dim_date_id,
        dt AS "timestamp",

@@ -1,4 +1,4 @@
--- Rows of the seven published tables of the original star.
+-- Rows of the seven published tables of the as-written star.
 WITH dim_tags AS (SELECT row_number() OVER (ORDER BY tags ASC NULLS LAST) AS dim_tags_id FROM (SELECT DISTINCT tags FROM tags)),
 dim_date AS (
   SELECT row_number() OVER (ORDER BY dt ASC NULLS LAST) AS dim_date_id, dt

@@ -15,7 +15,7 @@ from reelmart.sources.tables import Inputs
 class Star:
     """Lazily built star tables over ``inputs``.
 
-    ``mode`` is ``"as_written"`` (the original seven-join fact and Sunday-first
+    ``mode`` is ``"as_written"`` (the as-written seven-join fact and Sunday-first
     weekday numbers) or ``"corrected"`` (one row per rating, ISO weekdays, bridges).
     Tables are plain DataFrames; callers decide what to write or cache.
     """

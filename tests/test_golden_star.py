@@ -1,8 +1,8 @@
-"""A five-rating star built by hand, with results derived by reading the original load.
+"""A five-rating star built by hand, with results derived by reading the as-written load.
 
 Rating 1 is doubled by the genre links; rating 2 gets a mismatched tag and genre;
 rating 3 is lost to the tag join; rating 4 has an unknown occupation; rating 5 has no
-time. Both the original and the corrected star are checked, row order included.
+time. Both the as-written and the corrected star are checked, row order included.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def test_dimensions_in_both_modes(spark, inputs):
         assert rows(reports.avg_rating_by_release_year(star.dim_movies)) == [("1995", 2.625), ("2000", None)]
 
 
-def test_original_fact_and_reports(spark, inputs):
+def test_as_written_fact_and_reports(spark, inputs):
     star = Star(inputs, "as_written")
     assert sorted(rows(star.fact_ratings)) == [
         (1, 5, 1, 1, 1, 1, 1, 1), (1, 5, 1, 1, 1, 1, 2, 1), (2, 2, 2, 2, 3, 2, 1, 2)]
