@@ -489,3 +489,9 @@ def rating_prediction(spark: SparkSession, base: str) -> DataFrame:
 def tag_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Lexicon sentiment score and label of each distinct tag text."""
     return sentiment.tag_sentiment(Inputs(spark, base).tags)
+
+
+def tag_sentiment_by_movie(spark: SparkSession, base: str) -> DataFrame:
+    """Mean tag sentiment and positive share per movie next to its mean rating."""
+    i = Inputs(spark, base)
+    return sentiment.tag_sentiment_by_movie(i.tags, i.ratings)

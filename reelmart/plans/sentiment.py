@@ -53,3 +53,24 @@ def tag_sentiment(tags: DataFrame) -> DataFrame:
     return scored.select(
         "tag", "folded", "use_count", "positive_hits", "negative_hits", score.alias("score"), label.alias("sentiment")
     )
+
+
+def tag_sentiment_by_movie(tags: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per tagged movie: tag uses, mean tag sentiment, share of positive uses, mean rating.
+
+    Sentiment is scored once per distinct tag text and joined back to the tag rows;
+    movie means come from a per-movie aggregate, so nothing is joined at rating grain.
+    """
+    scored = tag_sentiment(tags).select("tag", "score", "sentiment")
+    uses = (
+        tags.where(F.col("tags").isNotNull() & F.col("movie_id").isNotNull())
+        .select("movie_id", F.col("tags").alias("tag"))
+        .join(scored, "tag")
+    )
+    per_movie = uses.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("tag_uses"),
+        F.avg("score").alias("mean_sentiment"),
+        F.avg(F.when(F.col("sentiment") == "positive", 1.0).otherwise(0.0)).alias("positive_share"),
+    )
+    means = ratings.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"))
+    return per_movie.join(means, "movie_id", "left")

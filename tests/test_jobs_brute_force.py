@@ -178,3 +178,27 @@ def test_refresh_is_repeatable_and_restartable(spark, scratch):
         assert resumed == first
         got = {n: Counter(norm_rows(df.collect())) for n, df in refresh.published_tables(spark, out).items()}
         assert got == snapshot
+
+
+def test_tag_sentiment_by_movie_brute_force(spark):
+    from reelmart.plans.sentiment import tag_sentiment
+
+    base = data_dir("sf0.001")
+    score = {r.tag: (r.score, r.sentiment) for r in tag_sentiment(read_table(spark, base, "tags")).collect()}
+    uses = defaultdict(list)
+    for r in read_table(spark, base, "tags").collect():
+        if r.tags is not None and r.movie_id is not None:
+            uses[r.movie_id].append(score[r.tags])
+    ratings = defaultdict(list)
+    for r in read_table(spark, base, "ratings").collect():
+        if r.movie_id is not None and r.rating is not None:
+            ratings[r.movie_id].append(r.rating)
+    got = {r.movie_id: (r.tag_uses, r.mean_sentiment, r.positive_share, r.avg_rating)
+           for r in jobs.tag_sentiment_by_movie(spark, base).collect()}
+    assert set(got) == set(uses)
+    for m, s in uses.items():
+        n, mean, share, avg = got[m]
+        assert n == len(s)
+        assert abs(mean - sum(x for x, _ in s) / len(s)) < 1e-12
+        assert abs(share - sum(1 for _, lab in s if lab == "positive") / len(s)) < 1e-12
+        assert avg == (sum(ratings[m]) / len(ratings[m]) if ratings[m] else None) or abs(avg - sum(ratings[m]) / len(ratings[m])) < 1e-12
