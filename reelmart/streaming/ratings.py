@@ -17,12 +17,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.functions.calendar import ntz_from_epoch_micros, time_of_day_micros, to_date
-from reelmart.operators.sessions import rating_sessions
+from reelmart.operators.sequences import epoch_micros
+from reelmart.operators.sessions import SESSION_GAP_SECONDS
 from reelmart.plans.dimensions import date_members, dim_users
 from reelmart.plans.facts import RATING_COLUMNS
 from reelmart.plans.history import append_members
 from reelmart.sources import csv_records
 from reelmart.sources.schemas import SCHEMAS, struct_type
+from reelmart.streaming.sessions import SESSION_CHANGES, session_changes
 from reelmart.streaming.sinks import BatchLog, event_time
 
 # Rows up to 60 days behind the newest event time already seen are still counted;
@@ -31,6 +33,15 @@ ALLOWED_LATENESS = "61 days"
 RATINGS_SCHEMA = struct_type("ratings")
 
 
+_UNIT_MICROS = {"day": 86_400_000_000, "hour": 3_600_000_000, "minute": 60_000_000, "second": 1_000_000}
+
+
+def duration_micros(text: str) -> int:
+    """Microseconds of a duration written as '<count> <days|hours|minutes|seconds>'."""
+    count, unit = text.split()
+    return int(count) * _UNIT_MICROS[unit.rstrip("s")]
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Where one streaming job keeps its checkpoint and its sink(s)."""
@@ -246,11 +257,6 @@ def current_daily_top(spark: SparkSession, paths: StreamPaths, top: int = 10) ->
 
 # ---- sessions -----------------------------------------------------------------------
 
-DISTINCT_ROWS = RATINGS_SCHEMA
-SESSIONS = T.StructType(
-    [T.StructField(n, t) for n, t in [("user_id", T.LongType()), ("session_start", T.TimestampNTZType()),
-                                       ("session_end", T.TimestampNTZType()), ("rating_count", T.LongType())]]
-)
 
 
 def run_user_sessions(
@@ -260,10 +266,9 @@ def run_user_sessions(
     """Sessionise users' ratings as they stream in, re-emitting sessions late rows change.
 
     Distinct rows (all five columns) pass a checkpointed de-duplication within the
-    lateness bound and are appended to a row log. Each micro-batch then rebuilds
-    the sessions of the users it touched from their logged rows and writes them as
-    that batch's version of those users' sessions, so a late row that merges or
-    splits sessions replaces the user's earlier list.
+    lateness bound; per-user session state (start, end and count of the sessions
+    still open to late rows) lives in the checkpointed state store. Changed
+    sessions and tombstones of merged-away sessions go to an upsert log.
     """
     stream = read_stream(spark, ratings_path, "ratings", max_files_per_trigger)
     rows = (
@@ -271,26 +276,17 @@ def run_user_sessions(
         .withColumn("_event", event_time(F.col("rated_at")))
         .withWatermark("_event", allowed_lateness)
         .dropDuplicates([*RATING_COLUMNS, "_event"])
-        .drop("_event")
+        .select("user_id", "_event", epoch_micros(F.col("rated_at")).alias("_t"))
     )
-    row_log = BatchLog(paths.sink("rows"), DISTINCT_ROWS)
-    session_log = BatchLog(paths.sink("sessions"), SESSIONS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        row_log.write(batch, batch_id)
-        touched = batch.select("user_id").distinct()
-        history = row_log.read(spark).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        mine = history.join(touched, "user_id", "left_semi")
-        session_log.write(rating_sessions(mine).drop("distinct_movies"), batch_id)
-
-    _start_batches(rows, paths, handle)
+    changes = session_changes(rows, SESSION_GAP_SECONDS, duration_micros(allowed_lateness))
+    log = BatchLog(paths.sink("sessions"), SESSION_CHANGES)
+    _start_batches(changes, paths, log.write, mode="update")
 
 
 def current_user_sessions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Each user's sessions as written by the latest batch that touched the user."""
-    sessions = BatchLog(paths.sink("sessions"), SESSIONS).read(spark)
-    newest = sessions.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return sessions.join(newest, ["user_id", "batch_id"]).select("user_id", "session_start", "session_end", "rating_count")
+    """Current sessions: the latest version of each (user, start), tombstones removed."""
+    latest = BatchLog(paths.sink("sessions"), SESSION_CHANGES).latest(spark, ["user_id", "session_start"])
+    return latest.where(~F.col("deleted")).select("user_id", "session_start", "session_end", "rating_count")
 
 
 # ---- incremental star append ------------------------------------------------------

@@ -160,3 +160,22 @@ def test_rows_beyond_the_lateness_bound_are_dropped(spark, feed):
     total = sum(r.rating_count for r in stream.current_hourly_counts(spark, paths).collect())
     kept_all = read_table(spark, data_dir(BASE), "ratings").where("rated_at IS NOT NULL").count()
     assert 0.95 * kept_all <= total <= kept_all
+
+
+def test_session_merge_rule():
+    from reelmart.streaming.sessions import merge_sessions
+
+    minute = 60_000_000
+    sessions = [(0, 10 * minute, 3), (70 * minute, 80 * minute, 2)]
+    # A late row 30 minutes after the first session and 30 before the second joins both.
+    assert merge_sessions(sessions, [40 * minute], 30 * minute) == [(0, 80 * minute, 6)]
+    # One microsecond later it is past the gap after the first session and joins only the second.
+    assert merge_sessions(sessions, [40 * minute + 1], 30 * minute) == [(0, 10 * minute, 3), (40 * minute + 1, 80 * minute, 3)]
+    assert merge_sessions([], [5, 5, 5], 0) == [(5, 5, 3)]
+
+
+def test_duration_parsing():
+    from reelmart.streaming.ratings import duration_micros
+
+    assert duration_micros("61 days") == 61 * 86_400_000_000
+    assert duration_micros("2 hours") == 7_200_000_000
