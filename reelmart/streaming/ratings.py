@@ -118,13 +118,18 @@ def current_ingested(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 # ---- de-duplicate rating ids --------------------------------------------------------
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_dedupe(spark: SparkSession, ratings_path: str, paths: StreamPaths, max_files_per_trigger=None) -> None:
     """Pass each rating id on once, however far apart its repeats arrive.
 
-    Seen ids live in the checkpointed state store (one entry per id); the file
-    sink commits each batch through its metadata log, so restarts neither repeat
-    nor lose ids.
+    Seen ids live in the checkpointed state store, one entry per id for as long as
+    the stream runs, so the state is kept in RocksDB (local disk, checkpointed)
+    rather than executor memory. The file sink commits each batch through its
+    metadata log, so restarts neither repeat nor lose ids.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     stream = read_stream(spark, ratings_path, "ratings", max_files_per_trigger)
     query = (
         stream.dropDuplicates(["id"])
