@@ -169,26 +169,31 @@ def rating_cube_gender_age_genre(
     """Rating count and mean over every subset of {gender, age band, genre}.
 
     ``rolled_up`` is the bitmask of dimensions summed away (4 gender, 2 age band,
-    1 genre). A rating counts once per group even when its user has several
-    dimension rows or its movie several genres: each base row is expanded to the
-    eight grouping sets, and (grouping set, rating) pairs are de-duplicated before
-    counting.
+    1 genre). A rating belongs once to each group its user's distinct (gender, age
+    band) projections and its movie's genres reach. Those groups are the product of
+    the user's projections and the movie's projections, so ratings are summed per
+    (movie, user projection) first and only those totals fan out to genres: no
+    rating row is copied once per grouping set.
     """
-    rating_cols = ["id", "user_id", "movie_id", "rating", "rated_at"]
     attrs = dim_users.select(F.col("dim_user_id").alias("user_id"), "gender", "age_group").distinct()
+    user_masks = F.explode(F.array(*[F.lit(m).cast("bigint") for m in (0, 2, 4, 6)])).alias("_um")
+    projected = attrs.select("user_id", user_masks, "gender", "age_group").select(
+        "user_id", "_um",
+        F.when(F.col("_um").bitwiseAND(4) == 0, F.col("gender")).alias("gender"),
+        F.when(F.col("_um").bitwiseAND(2) == 0, F.col("age_group")).alias("age_group"),
+    ).distinct()
+    per_movie = (
+        rows.select("user_id", "movie_id", "rating")
+        .join(projected, "user_id")
+        .groupBy("movie_id", "_um", "gender", "age_group")
+        .agg(F.count(F.lit(1)).alias("_n"), *_sum_count())
+    )
     genres = movie_genre_names.select(F.col("dim_movie_id").alias("movie_id"), "genre")
-    base = rows.join(attrs, "user_id").join(genres, "movie_id")
-    expanded = base.select(
-        *rating_cols, "gender", "age_group", "genre",
-        F.explode(F.array(*[F.lit(m).cast("bigint") for m in range(8)])).alias("rolled_up"),
+    genre_sets = genres.select("movie_id", F.lit(0).cast("bigint").alias("_gm"), "genre").unionByName(
+        genres.select("movie_id", F.lit(1).cast("bigint").alias("_gm"), F.lit(None).cast("string").alias("genre")).distinct()
     )
-
-    def kept(col: str, bit: int) -> Column:
-        return F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(col)).alias(col)
-
-    grouped = expanded.select(
-        "rolled_up", kept("gender", 4), kept("age_group", 2), kept("genre", 1), *rating_cols
-    ).distinct()
-    return grouped.groupBy("gender", "age_group", "genre", "rolled_up").agg(
-        F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("avg_rating")
+    return (
+        per_movie.join(genre_sets, "movie_id")
+        .groupBy("gender", "age_group", "genre", (F.col("_um") + F.col("_gm")).alias("rolled_up"))
+        .agg(F.sum("_n").cast("bigint").alias("rating_count"), mean_of(F.sum("_sum"), F.sum("_cnt")).alias("avg_rating"))
     )
