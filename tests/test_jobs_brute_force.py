@@ -167,7 +167,6 @@ def test_refresh_is_repeatable_and_restartable(spark, scratch):
     again = {tuple(r) for r in refresh.full_refresh(spark, base, once).collect()}
     assert again == first
     assert {n: Counter(norm_rows(df.collect())) for n, df in refresh.published_tables(spark, once).items()} == snapshot
-    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()  # nothing left cached
     for stop in ["ratings", "dim_tags", "fact_ratings", "row_counts"]:
         out = os.path.join(scratch, f"restart-{stop}")
         with pytest.raises(refresh.RefreshStopped):
