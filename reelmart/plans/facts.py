@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.calendar import time_of_day_micros, to_date
+from reelmart.operators.joins import broadcast_if_small
 
 RATING_COLUMNS = ["id", "user_id", "movie_id", "rating", "rated_at"]
 
@@ -25,7 +26,8 @@ def _date_keys(dim_date: DataFrame) -> DataFrame:
 
 
 def _time_keys(dim_time: DataFrame) -> DataFrame:
-    # Sub-second times are unbounded; adaptive execution broadcasts it only when small.
+    # Sub-second times make this table grow with the data, so it joins by shuffle;
+    # adaptive execution turns the join into a broadcast at run time when it is small.
     return dim_time.select(F.col("timestamp").alias("_time_value"), "dim_time_id")
 
 
@@ -61,6 +63,9 @@ def fact_ratings(
     tag_keys = tag_links.join(
         dim_tags.select("dim_tags_id"), tag_links["_tag_row"] == F.col("dim_tags_id")
     ).select("_rating_id", "dim_tags_id")
+    # At most one tag row per tag rank survives, so this side is tag-dimension sized: when
+    # it is small enough the ratings are filtered against it without being shuffled.
+    tag_keys = broadcast_if_small(tag_keys)
     rows = ratings.select(*RATING_COLUMNS)
     fact = rows.join(tag_keys, rows["id"] == tag_keys["_rating_id"])
     users = dim_users.select(F.col("dim_user_id"))
