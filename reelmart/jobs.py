@@ -495,3 +495,9 @@ def tag_sentiment_by_movie(spark: SparkSession, base: str) -> DataFrame:
     """Mean tag sentiment and positive share per movie next to its mean rating."""
     i = Inputs(spark, base)
     return sentiment.tag_sentiment_by_movie(i.tags, i.ratings)
+
+
+def rating_prediction_by_user_segment(spark: SparkSession, base: str) -> DataFrame:
+    """Train/test error of the rating predictors per user activity band."""
+    i = Inputs(spark, base)
+    return learning.rating_prediction_by_user_segment(i.ratings, i.users, i.movies, i.movie_genres)

@@ -201,3 +201,12 @@ def test_tag_sentiment_by_movie_brute_force(spark):
         assert abs(mean - sum(x for x, _ in s) / len(s)) < 1e-12
         assert abs(share - sum(1 for _, lab in s if lab == "positive") / len(s)) < 1e-12
         assert avg == (sum(ratings[m]) / len(ratings[m]) if ratings[m] else None) or abs(avg - sum(ratings[m]) / len(ratings[m])) < 1e-12
+
+
+def test_prediction_segments_add_up(spark):
+    base = data_dir("sf0.001")
+    overall = {(r.model, r.split): r.ratings for r in jobs.rating_prediction(spark, base).collect()}
+    parts = defaultdict(int)
+    for r in jobs.rating_prediction_by_user_segment(spark, base).collect():
+        parts[(r.model, r.split)] += r.ratings
+    assert dict(parts) == overall

@@ -109,3 +109,18 @@ def test_bucketed_key_equals_range_key(spark):
     bucket = F.floor(F.col("v") / F.lit(1_000_000))
     got = {r.v: r.k for r in dense_key_bucketed(df, "v", "k", bucket, 86_400).collect()}
     assert got == {r.v: r.k for r in dense_key(df, "v", "k").collect()}
+
+
+def test_broadcast_only_below_the_row_limit(spark):
+    from reelmart.operators.joins import broadcast_if_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(5).withColumnRenamed("id", "k")
+
+    def joins(side):
+        plan = big.join(side, "k")._jdf.queryExecution().optimizedPlan().toString()
+        return "strategy=broadcast" in plan or "broadcast" in plan.lower()
+
+    assert joins(broadcast_if_small(small, max_rows=10))
+    assert not joins(broadcast_if_small(big.select("k"), max_rows=10))
+    assert broadcast_if_small(big.select("k"), max_rows=10).count() == 1000
