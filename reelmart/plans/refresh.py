@@ -114,6 +114,21 @@ def published_tables(spark: SparkSession, output_dir: str) -> dict[str, DataFram
     }
 
 
+def register_published(spark: SparkSession, output_dir: str, database: str) -> list[str]:
+    """Point views ``database.<table>`` at the latest published star; returns the table names.
+
+    Views are replaced one by one after the run is published, so a reader of a view
+    always sees a complete table; other objects of the database are left alone.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    run = published_run(spark, output_dir)
+    tables = published_tables(spark, output_dir)
+    for name in tables:
+        location = f"{run}/tables/{name}".replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{location}`")
+    return sorted(tables)
+
+
 def full_refresh(
     spark: SparkSession,
     input_dir: str,

@@ -210,3 +210,22 @@ def test_prediction_segments_add_up(spark):
     for r in jobs.rating_prediction_by_user_segment(spark, base).collect():
         parts[(r.model, r.split)] += r.ratings
     assert dict(parts) == overall
+
+
+def test_published_star_registers_as_views(spark, scratch):
+    from reelmart.plans import refresh
+
+    out = os.path.join(scratch, "star")
+    counts = {r.table_name: r.row_count for r in refresh.full_refresh(spark, data_dir("sf0.001"), out).collect()}
+    names = refresh.register_published(spark, out, "star_test")
+    assert set(names) == set(counts)
+    assert all(spark.table(f"star_test.{n}").count() == counts[n] for n in names)
+
+
+def test_command_line_writes_a_job_result(spark, scratch):
+    from reelmart.__main__ import available_jobs, main
+
+    assert "ratings_by_gender_genre" in available_jobs()
+    out = os.path.join(scratch, "report")
+    main(["ratings_by_hour_corrected", data_dir("sf0.001"), out])
+    assert spark.read.parquet(out).count() == jobs.ratings_by_hour_corrected(spark, data_dir("sf0.001")).count()
