@@ -15,7 +15,8 @@ Layout under the output location::
 The run id is a digest of the mode and the inputs' sizes and modification times,
 so a restart on unchanged inputs resumes the same run. Readers resolve the latest
 marker (:func:`published_tables`), so they never see a half-written star, and the
-previous star stays readable until the new marker is created.
+previous star stays readable until the new marker is created. Earlier runs are kept;
+removing them is left to the owner of the output location.
 """
 
 from __future__ import annotations
