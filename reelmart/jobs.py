@@ -501,3 +501,9 @@ def rating_prediction_by_user_segment(spark: SparkSession, base: str) -> DataFra
     """Train/test error of the rating predictors per user activity band."""
     i = Inputs(spark, base)
     return learning.rating_prediction_by_user_segment(i.ratings, i.users, i.movies, i.movie_genres)
+
+
+def users_snapshot_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Type 2 merge of every user's latest state into the initial user history."""
+    i = Inputs(spark, base)
+    return history.users_snapshot_merge(i.users, i.user_updates)

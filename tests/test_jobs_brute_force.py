@@ -229,3 +229,38 @@ def test_command_line_writes_a_job_result(spark, scratch):
     out = os.path.join(scratch, "report")
     main(["ratings_by_hour_corrected", data_dir("sf0.001"), out])
     assert spark.read.parquet(out).count() == jobs.ratings_by_hour_corrected(spark, data_dir("sf0.001")).count()
+
+
+def test_apply_scd2_closes_and_opens_rows(spark):
+    import datetime as dt
+
+    from reelmart.plans.history import apply_scd2
+
+    t0, t1, t2 = dt.datetime(2015, 1, 1), dt.datetime(2016, 1, 1), dt.datetime(2017, 1, 1)
+    schema = "k long, a long, b string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
+    history = spark.createDataFrame([
+        (1, 10, "x", t0, None, True),
+        (2, 20, None, t0, None, True),
+        (3, 30, "z", t0, None, True),
+        (2, 19, "old", dt.datetime(2014, 1, 1), t0, False),
+    ], schema)
+    snapshot = spark.createDataFrame([(1, 10, "x"), (2, 21, None), (4, 40, "w"), (4, 39, "w")], "k long, a long, b string")
+    got = sorted(tuple(r) for r in apply_scd2(history, snapshot, "k", ["a", "b"], t1).collect())
+    assert got == sorted([
+        (1, 10, "x", t0, None, True),          # unchanged
+        (2, 19, "old", dt.datetime(2014, 1, 1), t0, False),  # closed earlier, carried
+        (2, 20, None, t0, t1, False),         # changed: closed at t1
+        (2, 21, None, t1, None, True),        # and reopened
+        (3, 30, "z", t0, None, True),         # missing from the snapshot: kept
+        (4, 40, "w", t1, None, True),         # new key, greatest values
+    ])
+    again = apply_scd2(apply_scd2(history, snapshot, "k", ["a", "b"], t1), snapshot, "k", ["a", "b"], t2)
+    assert sorted(tuple(r) for r in again.collect()) == got  # the same snapshot again changes nothing
+
+
+def test_users_snapshot_merge_matches_latest_state(spark):
+    base = data_dir("sf0.01")
+    merged = jobs.users_snapshot_merge(spark, base).where("is_current")
+    latest = jobs.users_latest_state(spark, base).drop("updated_at")
+    cols = ["user_id", "age", "gender", "occupation_id", "zip_code"]
+    assert Counter(norm_rows(merged.select(cols).collect())) == Counter(norm_rows(latest.select(cols).collect()))
