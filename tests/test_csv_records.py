@@ -85,3 +85,35 @@ def test_edge_cases(spark):
     }
     counts = {r.file_name: (r.records, r.loaded, r.rejected) for r in csv_records.line_counts(lines).collect()}
     assert counts["users.csv"] == (8, 3, 5)
+
+
+def test_random_records_round_trip(spark):
+    import random
+
+    from reelmart.sources.csv_records import FieldSpec, FileSpec
+
+    rng = random.Random(20)
+    alphabet = ['a', 'Z', ' ', ',', '"', '\n', 'é', '漢', '0', "'"]
+    spec = FileSpec("notes.csv", (FieldSpec("a", "text"), FieldSpec("b", "text"), FieldSpec("c", "text")))
+
+    def encode(value):
+        if value is None:
+            return ""
+        if value == "" or any(ch in value for ch in ',"\n') or rng.random() < 0.5:
+            return '"' + value.replace('"', '""') + '"'
+        return value
+
+    records, expected = [("notes.csv", 1, "a,b,c")], []
+    for i in range(2, 400):
+        values = tuple(
+            None if rng.random() < 0.1 else "".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 12)))
+            for _ in range(3)
+        )
+        line = ",".join(encode(v) for v in values)
+        if line.strip() == "":
+            continue  # a blank line is not a record
+        records.append(("notes.csv", i, line))
+        expected.append(values)
+    lines = spark.createDataFrame(records, "file_name string, line_no long, line string")
+    got = [tuple(r) for r in csv_records.accepted(lines, spec).collect()]
+    assert Counter(got) == Counter(expected)
