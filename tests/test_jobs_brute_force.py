@@ -264,3 +264,22 @@ def test_users_snapshot_merge_matches_latest_state(spark):
     latest = jobs.users_latest_state(spark, base).drop("updated_at")
     cols = ["user_id", "age", "gender", "occupation_id", "zip_code"]
     assert Counter(norm_rows(merged.select(cols).collect())) == Counter(norm_rows(latest.select(cols).collect()))
+
+
+def test_corrected_hour_counts_sum_to_fact_rows(spark):
+    base = data_dir("sf0.01")
+    total = sum(r.rating_count for r in jobs.ratings_by_hour_corrected(spark, base).collect())
+    assert total == jobs.fact_ratings_corrected(spark, base).count()
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kathmandu"])
+def test_star_does_not_depend_on_session_zone(spark, zone):
+    base = data_dir("sf0.001")
+    names = ["dim_time", "dim_date", "fact_ratings_corrected", "daily_ratings_moving_average"]
+    utc = {n: Counter(norm_rows(getattr(jobs, n)(spark, base).collect())) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        other = {n: Counter(norm_rows(getattr(jobs, n)(spark, base).collect())) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
