@@ -228,6 +228,10 @@ DAILY_COUNTS = T.StructType(
     [T.StructField(n, t) for n, t in [("date", T.DateType()), ("movie_id", T.LongType()),
                                        ("rating_count", T.LongType())]]
 )
+DAILY_TOP = T.StructType(
+    [T.StructField(n, t) for n, t in [("date", T.DateType()), ("rank", T.LongType()),
+                                       ("movie_id", T.LongType()), ("rating_count", T.LongType())]]
+)
 
 
 def run_daily_movie_counts(
@@ -244,22 +248,47 @@ def run_daily_movie_counts(
         .agg(F.count(F.lit(1)).alias("rating_count"), F.min("rated_at").alias("_any"))
     )
     log = BatchLog(paths.sink("daily"), DAILY_COUNTS)
+    lists = BatchLog(paths.sink("top"), DAILY_TOP)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch.select(to_date(F.col("_any")).alias("date"), "movie_id", "rating_count"), batch_id)
+        updated = batch.select(to_date(F.col("_any")).alias("date"), "movie_id", "rating_count").persist()
+        log.write(updated, batch_id)
+        # Counts only grow, so a day's new top list comes from its previous list and the
+        # movies this batch updated: any other movie still ranks below the old tenth.
+        earlier = lists.read(spark).where(F.col("batch_id") < batch_id)
+        newest = earlier.groupBy("date").agg(F.max("batch_id").alias("batch_id"))
+        previous = earlier.join(newest, ["date", "batch_id"]).join(updated.select("date").distinct(), "date", "left_semi")
+        candidates = previous.select("date", "movie_id", "rating_count").unionByName(updated).groupBy(
+            "date", "movie_id").agg(F.max("rating_count").alias("rating_count"))
+        lists.write(_top_per_day(candidates, DAILY_TOP_SIZE), batch_id)
+        updated.unpersist()
 
     _start_batches(counts, paths, handle, mode="update")
 
 
-def current_daily_top(spark: SparkSession, paths: StreamPaths, top: int = 10) -> DataFrame:
-    """The ``top`` most-rated movies of each day from the current counts."""
-    counts = BatchLog(paths.sink("daily"), DAILY_COUNTS).latest(spark, ["date", "movie_id"])
+DAILY_TOP_SIZE = 10
+
+
+def _top_per_day(counts: DataFrame, top: int) -> DataFrame:
     # The rank filter lets Spark keep only the top rows per day before the shuffle.
     w = Window.partitionBy("date").orderBy(F.col("rating_count").desc(), F.col("movie_id").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("bigint"))
     return ranked.where(F.col("rank") <= top).select("date", "rank", "movie_id", "rating_count")
 
 
+def current_daily_top_lists(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Each day's top list as last rewritten by the stream."""
+    lists = BatchLog(paths.sink("top"), DAILY_TOP).read(spark)
+    newest = lists.groupBy("date").agg(F.max("batch_id").alias("batch_id"))
+    return lists.join(newest, ["date", "batch_id"]).select("date", "rank", "movie_id", "rating_count")
+
+
+def current_daily_top(spark: SparkSession, paths: StreamPaths, top: int = DAILY_TOP_SIZE) -> DataFrame:
+    """The ``top`` most-rated movies of each day from the current counts."""
+    counts = BatchLog(paths.sink("daily"), DAILY_COUNTS).latest(spark, ["date", "movie_id"])
+    return _top_per_day(counts, top)
+
+
 # ---- sessions -----------------------------------------------------------------------
 
 

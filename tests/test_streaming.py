@@ -104,8 +104,9 @@ def test_movie_stats_and_daily_top(spark, feed):
     base = data_dir(BASE)
     assert Counter(norm_rows(stream.current_movie_stats(spark, stats).collect())) == Counter(
         norm_rows(jobs.stream_movie_running_stats(spark, base).collect()))
-    assert Counter(norm_rows(stream.current_daily_top(spark, daily).collect())) == Counter(
-        norm_rows(jobs.stream_daily_top_movies(spark, base).collect()))
+    want = Counter(norm_rows(jobs.stream_daily_top_movies(spark, base).collect()))
+    assert Counter(norm_rows(stream.current_daily_top(spark, daily).collect())) == want
+    assert Counter(norm_rows(stream.current_daily_top_lists(spark, daily).collect())) == want
 
 
 def test_sessions_follow_late_rows(spark, feed):
