@@ -1,14 +1,16 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
 Text splits at ASCII white space, which no token crosses, so the tokens of a text are the
-tokens of its words in order. Documents are hashed into blocks of bounded size. The distinct
-words of each block are brought together by word, each distinct word is encoded once by the
-tokenizers library, and its ids return to the blocks that hold it. There the documents look
-their words up, position by position. Each text is shuffled once.
+tokens of its words in order. Each slice of documents numbers its distinct words and keeps its
+texts as word numbers, by position. The words of all slices come together by word, where the
+tokenizers library encodes each distinct word once, and the ids return to the slices to take
+the place of the numbers. Texts themselves are never shuffled, only their word numbers.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
@@ -18,8 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Text bytes per block: bounds the word table that one task holds.
-BLOCK_BYTES = 64 << 20
+from reelmart.session import work_location
+
+#: Documents handled at once inside a task, to bound its memory.
+TOGETHER = 500
 
 
 def read_tokenizer(path: str) -> str:
@@ -31,49 +35,64 @@ def read_tokenizer(path: str) -> str:
     return content
 
 
-def _blocks(docs: DataFrame) -> int:
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(2 * docs.sparkSession.sparkContext.defaultParallelism, -(-size // BLOCK_BYTES))
+def _packed(numbers: list[int]) -> bytes:
+    """Word numbers as four planes of bytes: the upper planes are mostly zero and compress away."""
+    return np.array(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(planes: bytes) -> list[int]:
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().tolist()
 
 
-def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct (block, word) of each batch of (block, text)."""
+def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, text) to (slice, key, numbers, words); the first row of a slice has its word list."""
     for batch in batches:
-        found: dict[int, set[bytes]] = {}
-        for block, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            found.setdefault(block, set()).update(text.as_py().split())
-        for block, words in found.items():
+        if not batch.num_rows:
+            continue
+        counts: Counter[bytes] = Counter()
+        for text in batch.column(1):
+            counts.update(text.as_py().split())
+        words = [word for word, _ in counts.most_common()]  # frequent words get small numbers
+        number = {word: n for n, word in enumerate(words)}
+        name = uuid.uuid4().int >> 65
+        for first in range(0, batch.num_rows, TOGETHER):
+            part = batch.slice(first, TOGETHER)
+            texts = [_packed([number[w] for w in text.as_py().split()]) for text in part.column(1)]
+            lists = [None if first or row else words for row in range(len(texts))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block] * len(words), pa.int32()), pa.array(list(words), pa.binary())], ["block", "word"]
+                [
+                    pa.array([name] * len(texts), pa.int64()),
+                    part.column(0),
+                    pa.array(texts, pa.binary()),
+                    pa.array(lists, pa.list_(pa.binary())),
+                ],
+                ["slice", "key", "numbers", "words"],
             )
 
 
-def word_table(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``block``, ``word`` and its ``ids`` for each distinct word of each block of (block, text)."""
+def word_ids(words: DataFrame, tokenizer: str) -> DataFrame:
+    """``slice``, ``number`` and ``ids`` for rows (``slice``, ``number``, ``word``)."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by word: a word seen in many blocks is encoded at its first row.
+        # Rows come sorted by word: a word of many slices is encoded at its first row.
         encoder = Tokenizer.from_str(tokenizer)
         encoder.no_truncation()
         encoder.no_padding()
         last, last_ids = None, b""
         for batch in batches:
-            words = batch.column(1).to_pylist()
-            new = [w for w, before in zip(words, chain([last], words)) if w != before]
+            found = batch.column(2).to_pylist()
+            new = [w for w, before in zip(found, chain([last], found)) if w != before]
             coded = encoder.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
             fresh = iter([np.array(c.ids, "<u4").tobytes() for c in coded])
             ids = []
-            for word in words:
+            for word in found:
                 if word != last:
                     last, last_ids = word, next(fresh)
                 ids.append(last_ids)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(ids, pa.binary())], ["block", "word", "ids"]
-            )
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(ids, pa.binary())], ["slice", "number", "ids"])
 
-    pairs = docs.select("block", F.col("text").cast("binary")).mapInArrow(_block_words, "block int, word binary")
-    by_word = pairs.distinct().repartition("word").sortWithinPartitions("word")
-    return by_word.mapInArrow(encode, "block int, word binary, ids binary")
+    by_word = words.select("slice", "number", "word").repartition("word").sortWithinPartitions("word")
+    return by_word.mapInArrow(encode, "slice bigint, number int, ids binary")
 
 
 def encode(docs: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFrame:
@@ -83,37 +102,44 @@ def encode(docs: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFra
     padding. A NULL or empty text has no ids. Takes ``key`` and ``text``; other columns are
     ignored, repeated rows are encoded one by one, and an empty table gives no rows.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select(F.col(key).alias("key"), text.alias("text"))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(_blocks(rows))).cast("int"))
-    table = word_table(rows, read_tokenizer(tokenizer_path)).select(
-        "block", F.lit(False).alias("is_text"), F.lit(None).cast(docs.schema[key].dataType).alias("key"), F.col("word").alias("content"), "ids"
-    )
-    texts = rows.select(
-        "block", F.lit(True).alias("is_text"), "key", F.col("text").cast("binary").alias("content"), F.lit(None).cast("binary").alias("ids")
+    spark, kind = docs.sparkSession, docs.schema[key].dataType.simpleString()
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    # Both uses below must see the same numbers, so the numbered texts are written once.
+    location = work_location(spark, "numbered-words")
+    schema = f"slice bigint, key {kind}, numbers binary, words array<binary>"
+    numbered = docs.select(F.col(key).alias("key"), text.alias("text")).mapInArrow(_number_words, schema)
+    numbered.write.option("compression", "zstd").parquet(location)
+    numbered = spark.read.schema(schema).parquet(location)
+    words = numbered.filter("words is not null").select("slice", F.posexplode("words").alias("number", "word"))
+    table = word_ids(words, read_tokenizer(tokenizer_path)).select(
+        "slice", "number", F.lit(None).cast(kind).alias("key"), F.col("ids").alias("content")
     )
-    together = table.unionByName(texts).repartition("block").sortWithinPartitions("block", "is_text")
+    texts = numbered.select("slice", F.lit(None).cast("int").alias("number"), "key", F.col("numbers").alias("content"))
+    ordered = table.unionByName(texts).repartition("slice").sortWithinPartitions("slice", F.col("number").asc_nulls_last())
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Each block's words come before its texts; the next block starts a new table.
-        words: dict[bytes, bytes] = {}
+        # Each slice's words come first, in the order of their numbers, then its texts.
+        ids_of: list[bytes] = []
         current = None
-        for batch in batches:
-            keep, ids = [], []
-            blocks, is_text = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for row, (content, found) in enumerate(zip(batch.column(3), batch.column(4))):
-                if blocks[row] != current:
-                    current, words = blocks[row], {}
-                if is_text[row]:
-                    keep.append(row)
-                    ids.append(b"".join(map(words.__getitem__, content.as_py().split())))
-                else:
-                    words[content.as_py()] = found.as_py()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(2).take(pa.array(keep, pa.int64())), pa.array(ids, pa.binary())], [key, "ids"]
-            )
-
-    return together.mapInArrow(look_up, f"`{key}` {docs.schema[key].dataType.simpleString()}, ids binary")
+        for whole in batches:
+            for first in range(0, whole.num_rows, TOGETHER):
+                batch = whole.slice(first, TOGETHER)
+                rows, ids = [], []
+                for row, (name, number, content) in enumerate(
+                    zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(3).to_pylist())
+                ):
+                    if name != current:
+                        current, ids_of = name, []
+                    if number is None:
+                        rows.append(row)
+                        ids.append(b"".join(map(ids_of.__getitem__, _unpacked(content))))
+                    else:
+                        ids_of.append(content)
+                if rows:
+                    keys = batch.column(2).take(pa.array(rows, pa.int64()))
+                    yield pa.RecordBatch.from_arrays([keys, pa.array(ids, pa.binary())], [key, "ids"])
+
+    return ordered.mapInArrow(look_up, f"`{key}` {kind}, ids binary")
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFrame:
@@ -128,12 +154,14 @@ def decode(encoded: DataFrame, tokenizer_path: str, key: str = "doc_id") -> Data
         pieces[number] = piece
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [
-                " ".join(map(pieces.__getitem__, np.frombuffer(ids.as_buffer(), "<u4").tolist()))
-                for ids in batch.column(1)
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [key, "ids", "decoded"])
+        for whole in batches:
+            for first in range(0, whole.num_rows, TOGETHER):
+                batch = whole.slice(first, TOGETHER)
+                texts = [
+                    " ".join(map(pieces.__getitem__, np.frombuffer(ids.as_buffer(), "<u4").tolist()))
+                    for ids in batch.column(1)
+                ]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [key, "ids", "decoded"])
 
     kind = encoded.schema[key].dataType.simpleString()
     return encoded.select(key, "ids").mapInArrow(join, f"`{key}` {kind}, ids binary, decoded string")
