@@ -2,17 +2,17 @@
 
 Text splits at ASCII white space, which no token crosses, so the tokens of a text are the
 tokens of its words in order. Each slice of documents numbers its distinct words and keeps its
-texts as word numbers, by position. The words of all slices come together by word, where the
-tokenizers library encodes each distinct word once, and the ids return to the slices to take
-the place of the numbers. Texts themselves are never shuffled, only their word numbers.
+texts as word numbers, by position. Words are hashed into groups; the words of all slices meet
+in their group, where the tokenizers library encodes each distinct word once, and the ids
+return to the slices to take the place of the numbers. Texts themselves are never shuffled, only their word numbers.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections import Counter
-from collections.abc import Iterator
-from itertools import chain
+import zlib
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ from reelmart.session import work_location
 
 #: Documents handled at once inside a task, to bound its memory.
 TOGETHER = 500
+#: Groups of words per shuffle partition: a task holds the distinct words of one group.
+GROUPS = 4
 
 
 def read_tokenizer(path: str) -> str:
@@ -36,63 +38,78 @@ def read_tokenizer(path: str) -> str:
 
 
 def _packed(numbers: list[int]) -> bytes:
-    """Word numbers as four planes of bytes: the upper planes are mostly zero and compress away."""
+    """Numbers as four planes of bytes: the upper planes are mostly zero and compress away."""
     return np.array(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _unpacked(planes: bytes) -> list[int]:
-    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().tolist()
-
-
-def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (key, text) to (slice, key, numbers, words); the first row of a slice has its word list."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        counts: Counter[bytes] = Counter()
-        for text in batch.column(1):
-            counts.update(text.as_py().split())
-        words = [word for word, _ in counts.most_common()]  # frequent words get small numbers
-        number = {word: n for n, word in enumerate(words)}
-        name = uuid.uuid4().int >> 65
-        for first in range(0, batch.num_rows, TOGETHER):
-            part = batch.slice(first, TOGETHER)
-            texts = [_packed([number[w] for w in text.as_py().split()]) for text in part.column(1)]
-            lists = [None if first or row else words for row in range(len(texts))]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([name] * len(texts), pa.int64()),
-                    part.column(0),
-                    pa.array(texts, pa.binary()),
-                    pa.array(lists, pa.list_(pa.binary())),
-                ],
-                ["slice", "key", "numbers", "words"],
-            )
+def _unpacked(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
+def _word_numberer(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (key, text) to (slice, key, numbers, words).
+
+    The first row of a slice also has its distinct words: for each group their numbers, as
+    differences, and the words, joined by blanks.
+    """
+    kind = pa.list_(pa.struct([("group", pa.int32()), ("steps", pa.binary()), ("words", pa.binary())]))
+
+    def grouped(words: list[bytes]) -> list[dict]:
+        members: dict[int, list[int]] = defaultdict(list)
+        for number, word in enumerate(words):
+            members[zlib.crc32(word) % groups].append(number)
+        return [
+            {"group": g, "steps": _packed(np.diff(m, prepend=0)), "words": b" ".join([words[n] for n in m])}
+            for g, m in members.items()
+        ]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts: Counter[bytes] = Counter()
+            for text in batch.column(1):
+                counts.update(text.as_py().split())
+            words = [word for word, _ in counts.most_common()]  # frequent words get small numbers
+            number = {word: n for n, word in enumerate(words)}
+            name = uuid.uuid4().int >> 65
+            for first in range(0, batch.num_rows, TOGETHER):
+                part = batch.slice(first, TOGETHER)
+                texts = [_packed([number[w] for w in text.as_py().split()]) for text in part.column(1)]
+                lists = [None if first or row else grouped(words) for row in range(len(texts))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name] * len(texts), pa.int64()), part.column(0), pa.array(texts, pa.binary()), pa.array(lists, kind)],
+                    ["slice", "key", "numbers", "words"],
+                )
+
+    return run
 
 
 def word_ids(words: DataFrame, tokenizer: str) -> DataFrame:
-    """``slice``, ``number`` and ``ids`` for rows (``slice``, ``number``, ``word``)."""
+    """Rows (slice, group, steps, words) with the words replaced by their ``counts`` of ids and ``ids``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by word: a word of many slices is encoded at its first row.
         encoder = Tokenizer.from_str(tokenizer)
         encoder.no_truncation()
         encoder.no_padding()
-        last, last_ids = None, b""
+        current, table = None, {}
         for batch in batches:
-            found = batch.column(2).to_pylist()
-            new = [w for w, before in zip(found, chain([last], found)) if w != before]
-            coded = encoder.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            fresh = iter([np.array(c.ids, "<u4").tobytes() for c in coded])
-            ids = []
-            for word in found:
-                if word != last:
-                    last, last_ids = word, next(fresh)
-                ids.append(last_ids)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(ids, pa.binary())], ["slice", "number", "ids"])
+            counts, ids = [], []
+            for group, joined in zip(batch.column(1).to_pylist(), batch.column(3)):
+                if group != current:
+                    current, table = group, {}
+                found = joined.as_py().split()
+                new = [word for word in found if word not in table]
+                coded = encoder.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+                table.update(zip(new, [c.ids for c in coded]))
+                each = [table[word] for word in found]
+                counts.append(_packed(list(map(len, each))))
+                ids.append(_packed([number for numbers in each for number in numbers]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(counts, pa.binary()), pa.array(ids, pa.binary())],
+                ["slice", "steps", "counts", "ids"],
+            )
 
-    by_word = words.select("slice", "number", "word").repartition("word").sortWithinPartitions("word")
-    return by_word.mapInArrow(encode, "slice bigint, number int, ids binary")
+    by_group = words.select("slice", "group", "steps", "words").repartition("group").sortWithinPartitions("group")
+    return by_group.mapInArrow(encode, "slice bigint, steps binary, counts binary, ids binary")
 
 
 def encode(docs: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFrame:
@@ -103,41 +120,46 @@ def encode(docs: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFra
     ignored, repeated rows are encoded one by one, and an empty table gives no rows.
     """
     spark, kind = docs.sparkSession, docs.schema[key].dataType.simpleString()
+    groups = GROUPS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     # Both uses below must see the same numbers, so the numbered texts are written once.
     location = work_location(spark, "numbered-words")
-    schema = f"slice bigint, key {kind}, numbers binary, words array<binary>"
-    numbered = docs.select(F.col(key).alias("key"), text.alias("text")).mapInArrow(_number_words, schema)
+    schema = f"slice bigint, key {kind}, numbers binary, words array<struct<`group`: int, steps: binary, words: binary>>"
+    numbered = docs.select(F.col(key).alias("key"), text.alias("text")).mapInArrow(_word_numberer(groups), schema)
     numbered.write.option("compression", "zstd").parquet(location)
     numbered = spark.read.schema(schema).parquet(location)
-    words = numbered.filter("words is not null").select("slice", F.posexplode("words").alias("number", "word"))
-    table = word_ids(words, read_tokenizer(tokenizer_path)).select(
-        "slice", "number", F.lit(None).cast(kind).alias("key"), F.col("ids").alias("content")
+    table = word_ids(numbered.select("slice", F.inline("words")), read_tokenizer(tokenizer_path))
+    nothing = F.lit(None).cast("binary")
+    ordered = (
+        table.select("slice", F.lit(False).alias("is_text"), F.lit(None).cast(kind).alias("key"), "steps", "counts", "ids")
+        .union(numbered.select("slice", F.lit(True), "key", "numbers", nothing, nothing))
+        .repartition("slice")
+        .sortWithinPartitions("slice", "is_text")
     )
-    texts = numbered.select("slice", F.lit(None).cast("int").alias("number"), "key", F.col("numbers").alias("content"))
-    ordered = table.unionByName(texts).repartition("slice").sortWithinPartitions("slice", F.col("number").asc_nulls_last())
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Each slice's words come first, in the order of their numbers, then its texts.
-        ids_of: list[bytes] = []
+        # The words of a slice come before its texts.
+        ids_of: dict[int, bytes] = {}
         current = None
         for whole in batches:
             for first in range(0, whole.num_rows, TOGETHER):
                 batch = whole.slice(first, TOGETHER)
-                rows, ids = [], []
-                for row, (name, number, content) in enumerate(
-                    zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(3).to_pylist())
-                ):
+                rows, found = [], []
+                for row, (name, is_text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
                     if name != current:
-                        current, ids_of = name, []
-                    if number is None:
+                        current, ids_of = name, {}
+                    numbers = _unpacked(batch.column(3)[row].as_py())
+                    if is_text:
                         rows.append(row)
-                        ids.append(b"".join(map(ids_of.__getitem__, _unpacked(content))))
+                        found.append(b"".join(map(ids_of.__getitem__, numbers.tolist())))
                     else:
-                        ids_of.append(content)
+                        ends = np.cumsum(_unpacked(batch.column(4)[row].as_py())) * 4
+                        ids = _unpacked(batch.column(5)[row].as_py()).tobytes()
+                        bounds = [0, *ends.tolist()]
+                        ids_of.update(zip(np.cumsum(numbers).tolist(), [ids[a:b] for a, b in zip(bounds, bounds[1:])]))
                 if rows:
                     keys = batch.column(2).take(pa.array(rows, pa.int64()))
-                    yield pa.RecordBatch.from_arrays([keys, pa.array(ids, pa.binary())], [key, "ids"])
+                    yield pa.RecordBatch.from_arrays([keys, pa.array(found, pa.binary())], [key, "ids"])
 
     return ordered.mapInArrow(look_up, f"`{key}` {kind}, ids binary")
 
