@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,20 +38,28 @@ def read_tokenizer(path: str) -> str:
     return content
 
 
-def _packed(numbers: list[int]) -> bytes:
-    """Numbers as four planes of bytes: the upper planes are mostly zero and compress away."""
-    return np.array(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _packed(numbers: np.ndarray | list[int]) -> bytes:
+    """Numbers as four planes of bytes, compressed: the upper planes are mostly zero."""
+    return zstandard.compress(np.array(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
-def _unpacked(planes: bytes) -> np.ndarray:
-    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    return planes.reshape(4, -1).T.copy().view("<u4").ravel()
+
+
+def _grown(values: np.ndarray, size: int) -> np.ndarray:
+    """``values`` with room for ``size`` entries, at least doubling when they don't fit."""
+    if size <= len(values):
+        return values
+    return np.concatenate([values, np.zeros(max(size, 2 * len(values)) - len(values), values.dtype)])
 
 
 def _word_numberer(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (key, text) to (slice, key, numbers, words).
+    """Rows (key, text) to (slice, keys, sizes, numbers, words), each of up to ``TOGETHER`` documents.
 
-    The first row of a slice also has its distinct words: for each group their numbers, as
-    differences, and the words, joined by blanks.
+    ``sizes`` has the words of each document, ``numbers`` those words. The first row of a slice
+    also has its distinct words: for each group their numbers, as differences, and the words.
     """
     kind = pa.list_(pa.struct([("group", pa.int32()), ("steps", pa.binary()), ("words", pa.binary())]))
 
@@ -59,7 +68,11 @@ def _word_numberer(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         for number, word in enumerate(words):
             members[zlib.crc32(word) % groups].append(number)
         return [
-            {"group": g, "steps": _packed(np.diff(m, prepend=0)), "words": b" ".join([words[n] for n in m])}
+            {
+                "group": g,
+                "steps": _packed(np.diff(m, prepend=0)),
+                "words": zstandard.compress(b" ".join([words[n] for n in m])),
+            }
             for g, m in members.items()
         ]
 
@@ -73,12 +86,15 @@ def _word_numberer(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             name = uuid.uuid4().int >> 65
             for first in range(0, batch.num_rows, TOGETHER):
                 part = batch.slice(first, TOGETHER)
-                texts = [_packed([number[w] for w in text.as_py().split()]) for text in part.column(1)]
-                lists = [None if first or row else grouped(words) for row in range(len(texts))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * len(texts), pa.int64()), part.column(0), pa.array(texts, pa.binary()), pa.array(lists, kind)],
-                    ["slice", "key", "numbers", "words"],
-                )
+                texts = [text.as_py().split() for text in part.column(1)]
+                columns = [
+                    pa.array([name], pa.int64()),
+                    pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column(0)),
+                    pa.array([_packed(list(map(len, texts)))], pa.binary()),
+                    pa.array([_packed([number[word] for text in texts for word in text])], pa.binary()),
+                    pa.array([None if first else grouped(words)], kind),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["slice", "keys", "sizes", "numbers", "words"])
 
     return run
 
@@ -96,7 +112,7 @@ def word_ids(words: DataFrame, tokenizer: str) -> DataFrame:
             for group, joined in zip(batch.column(1).to_pylist(), batch.column(3)):
                 if group != current:
                     current, table = group, {}
-                found = joined.as_py().split()
+                found = zstandard.decompress(joined.as_py()).split()
                 new = [word for word in found if word not in table]
                 coded = encoder.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
                 table.update(zip(new, [c.ids for c in coded]))
@@ -124,42 +140,39 @@ def encode(docs: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFra
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     # Both uses below must see the same numbers, so the numbered texts are written once.
     location = work_location(spark, "numbered-words")
-    schema = f"slice bigint, key {kind}, numbers binary, words array<struct<`group`: int, steps: binary, words: binary>>"
+    parts = "`group`: int, steps: binary, words: binary"
+    schema = f"slice bigint, keys array<{kind}>, sizes binary, numbers binary, words array<struct<{parts}>>"
     numbered = docs.select(F.col(key).alias("key"), text.alias("text")).mapInArrow(_word_numberer(groups), schema)
-    numbered.write.option("compression", "zstd").parquet(location)
+    numbered.write.parquet(location)
     numbered = spark.read.schema(schema).parquet(location)
     table = word_ids(numbered.select("slice", F.inline("words")), read_tokenizer(tokenizer_path))
-    nothing = F.lit(None).cast("binary")
-    ordered = (
-        table.select("slice", F.lit(False).alias("is_text"), F.lit(None).cast(kind).alias("key"), "steps", "counts", "ids")
-        .union(numbered.select("slice", F.lit(True), "key", "numbers", nothing, nothing))
-        .repartition("slice")
-        .sortWithinPartitions("slice", "is_text")
-    )
+    words = table.select("slice", F.lit(None).cast(f"array<{kind}>").alias("keys"), "counts", "steps", "ids")
+    texts = numbered.select("slice", "keys", "sizes", "numbers", F.lit(None).cast("binary"))
+    ordered = words.union(texts).repartition("slice").sortWithinPartitions("slice", F.col("keys").isNotNull())
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The words of a slice come before its texts.
-        ids_of: dict[int, bytes] = {}
+        # The words of a slice come before its texts: where the ids of each number start, and how many.
         current = None
-        for whole in batches:
-            for first in range(0, whole.num_rows, TOGETHER):
-                batch = whole.slice(first, TOGETHER)
-                rows, found = [], []
-                for row, (name, is_text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
-                    if name != current:
-                        current, ids_of = name, {}
-                    numbers = _unpacked(batch.column(3)[row].as_py())
-                    if is_text:
-                        rows.append(row)
-                        found.append(b"".join(map(ids_of.__getitem__, numbers.tolist())))
-                    else:
-                        ends = np.cumsum(_unpacked(batch.column(4)[row].as_py())) * 4
-                        ids = _unpacked(batch.column(5)[row].as_py()).tobytes()
-                        bounds = [0, *ends.tolist()]
-                        ids_of.update(zip(np.cumsum(numbers).tolist(), [ids[a:b] for a, b in zip(bounds, bounds[1:])]))
-                if rows:
-                    keys = batch.column(2).take(pa.array(rows, pa.int64()))
-                    yield pa.RecordBatch.from_arrays([keys, pa.array(found, pa.binary())], [key, "ids"])
+        for batch in batches:
+            for name, keys, sizes, numbers, ids in zip(*batch.columns):
+                if name.as_py() != current:
+                    current, fill = name.as_py(), 0
+                    start, count, known = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, "<u4")
+                sizes, numbers = _unpacked(sizes.as_py()).astype(np.int64), _unpacked(numbers.as_py())
+                if not keys.is_valid:
+                    numbers, ids = np.cumsum(numbers), _unpacked(ids.as_py())
+                    start, count = (_grown(values, int(numbers[-1]) + 1) for values in (start, count))
+                    start[numbers], count[numbers] = fill + np.cumsum(sizes) - sizes, sizes
+                    known = _grown(known, fill + len(ids))
+                    known[fill : fill + len(ids)] = ids
+                    fill += len(ids)
+                    continue
+                ends = np.cumsum(count[numbers])
+                at = np.repeat(start[numbers] - ends + count[numbers], count[numbers]) + np.arange(ends[-1] if len(ends) else 0)
+                edges = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])] * 4
+                content = known[at].tobytes()
+                found = pa.array([content[a:b] for a, b in zip(edges, edges[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([keys.values, found], [key, "ids"])
 
     return ordered.mapInArrow(look_up, f"`{key}` {kind}, ids binary")
 
