@@ -126,12 +126,13 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def similar_texts(keyed: DataFrame, texts: DataFrame) -> DataFrame:
+def similar_texts(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """Links ``node``, ``other`` between text keys of similarity 0.8 or more.
 
-    ``keyed`` has each distinct ``text_key`` with its ``buckets``, ``texts`` its ``text``.
+    ``distinct`` has each ``text_key`` once with its ``buckets`` and ``first_id``, the document
+    of ``texts`` (``doc_id``, ``text_key``, ``text``) that its text is read from.
     """
-    members = keyed.select("text_key", F.explode("buckets").alias("bucket"))
+    members = distinct.select("text_key", F.explode("buckets").alias("bucket"))
     ends = F.array(F.min("text_key"), F.max("text_key"))
     heads = members.groupBy("bucket").agg(ends.alias("heads")).filter("heads[0] < heads[1]")
     met = members.join(heads, "bucket").select("text_key", F.explode("heads").alias("head")).filter("head != text_key")
@@ -143,7 +144,11 @@ def similar_texts(keyed: DataFrame, texts: DataFrame) -> DataFrame:
         "head", F.pmod(F.xxhash64("text_key"), "parts").alias("part"), F.lit(True).alias("is_member"), "text_key"
     )
     own = dealt.select("head", "part", F.lit(False).alias("is_member"), F.col("head").alias("text_key")).distinct()
-    compared = dealt.unionByName(own).join(texts, "text_key").select("head", "part", "is_member", "text_key", "text")
+    roles = dealt.unionByName(own).join(distinct.select("text_key", "first_id"), "text_key")
+    # The only shuffle of texts, and only those compared go on from it.
+    source = texts.select(F.col("text_key").alias("key"), "doc_id", "text")
+    same = (F.col("text_key") == F.col("key")) & F.col("first_id").eqNullSafe(F.col("doc_id"))
+    compared = roles.join(source, same).select("head", "part", "is_member", "text_key", "text")
     ordered = compared.repartition("head", "part").sortWithinPartitions("head", "part", "is_member")
     return ordered.mapInArrow(_compare, "node bigint, other bigint")
 
@@ -166,13 +171,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         .groupBy("text_key")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.any_value("buckets").alias("buckets"))
     )
-    # One text for each key: of equal texts, the row of the smallest id.
-    firsts = distinct.select(F.col("text_key").alias("key"), "first_id")
-    texts = (
-        keyed.join(firsts, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
-        .select("text_key", "text")
-    )
-    components = connected_components(similar_texts(distinct.select("text_key", "buckets"), texts))
+    components = connected_components(similar_texts(distinct, keyed))
     root = F.coalesce("component", "text_key").alias("root")
     rooted = distinct.drop("buckets").join(components, F.col("text_key") == F.col("node"), "left").select(
         "text_key", "first_id", "copies", root
