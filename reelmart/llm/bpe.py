@@ -128,13 +128,8 @@ def word_ids(words: DataFrame, tokenizer: str) -> DataFrame:
     return by_group.mapInArrow(encode, "slice bigint, steps binary, counts binary, ids binary")
 
 
-def encode(docs: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFrame:
-    """``key`` and ``ids``: the token ids of each whole text as little-endian 32-bit integers.
-
-    The ids equal those of the tokenizers library without added special tokens, truncation or
-    padding. A NULL or empty text has no ids. Takes ``key`` and ``text``; other columns are
-    ignored, repeated rows are encoded one by one, and an empty table gives no rows.
-    """
+def _slices(docs: DataFrame, tokenizer_path: str, key: str) -> DataFrame:
+    """Each slice's words with their ids, followed by its texts as word numbers, in one partition."""
     spark, kind = docs.sparkSession, docs.schema[key].dataType.simpleString()
     groups = GROUPS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
@@ -148,41 +143,49 @@ def encode(docs: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFra
     table = word_ids(numbered.select("slice", F.inline("words")), read_tokenizer(tokenizer_path))
     words = table.select("slice", F.lit(None).cast(f"array<{kind}>").alias("keys"), "counts", "steps", "ids")
     texts = numbered.select("slice", "keys", "sizes", "numbers", F.lit(None).cast("binary"))
-    ordered = words.union(texts).repartition("slice").sortWithinPartitions("slice", F.col("keys").isNotNull())
+    return words.union(texts).repartition("slice").sortWithinPartitions("slice", F.col("keys").isNotNull())
+
+
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of :func:`_slices` to (key, ids)."""
+    # The words of a slice come before its texts: where the ids of each number start, and how many.
+    current = None
+    for batch in batches:
+        for name, keys, sizes, numbers, ids in zip(*batch.columns):
+            if name.as_py() != current:
+                current, fill = name.as_py(), 0
+                start, count, known = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, "<u4")
+            sizes, numbers = _unpacked(sizes.as_py()).astype(np.int64), _unpacked(numbers.as_py())
+            if not keys.is_valid:
+                numbers, ids = np.cumsum(numbers), _unpacked(ids.as_py())
+                start, count = (_grown(values, int(numbers[-1]) + 1) for values in (start, count))
+                start[numbers], count[numbers] = fill + np.cumsum(sizes) - sizes, sizes
+                known = _grown(known, fill + len(ids))
+                known[fill : fill + len(ids)] = ids
+                fill += len(ids)
+                continue
+            ends = np.cumsum(count[numbers])
+            at = np.repeat(start[numbers] - ends + count[numbers], count[numbers]) + np.arange(ends[-1] if len(ends) else 0)
+            edges = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])] * 4
+            content = known[at].tobytes()
+            found = pa.array([content[a:b] for a, b in zip(edges, edges[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([keys.values, found], ["key", "ids"])
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The words of a slice come before its texts: where the ids of each number start, and how many.
-        current = None
-        for batch in batches:
-            for name, keys, sizes, numbers, ids in zip(*batch.columns):
-                if name.as_py() != current:
-                    current, fill = name.as_py(), 0
-                    start, count, known = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, "<u4")
-                sizes, numbers = _unpacked(sizes.as_py()).astype(np.int64), _unpacked(numbers.as_py())
-                if not keys.is_valid:
-                    numbers, ids = np.cumsum(numbers), _unpacked(ids.as_py())
-                    start, count = (_grown(values, int(numbers[-1]) + 1) for values in (start, count))
-                    start[numbers], count[numbers] = fill + np.cumsum(sizes) - sizes, sizes
-                    known = _grown(known, fill + len(ids))
-                    known[fill : fill + len(ids)] = ids
-                    fill += len(ids)
-                    continue
-                ends = np.cumsum(count[numbers])
-                at = np.repeat(start[numbers] - ends + count[numbers], count[numbers]) + np.arange(ends[-1] if len(ends) else 0)
-                edges = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])] * 4
-                content = known[at].tobytes()
-                found = pa.array([content[a:b] for a, b in zip(edges, edges[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([keys.values, found], [key, "ids"])
-
-    return ordered.mapInArrow(look_up, f"`{key}` {kind}, ids binary")
 
+def encode(docs: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFrame:
+    """``key`` and ``ids``: the token ids of each whole text as little-endian 32-bit integers.
 
-def decode(encoded: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFrame:
-    """The rows of :func:`encode` with ``decoded``: the pieces of their ids, joined by blanks.
-
-    The piece table has one entry per id of the vocabulary, so its size is fixed and each task
-    joins against its own copy. Special tokens are kept.
+    The ids equal those of the tokenizers library without added special tokens, truncation or
+    padding. A NULL or empty text has no ids. Takes ``key`` and ``text``; other columns are
+    ignored, repeated rows are encoded one by one, and an empty table gives no rows.
     """
+    kind = docs.schema[key].dataType.simpleString()
+    encoded = _slices(docs, tokenizer_path, key).mapInArrow(_look_up, f"key {kind}, ids binary")
+    return encoded.withColumnRenamed("key", key)
+
+
+def _piece_joiner(tokenizer_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (key, ids) to (key, ids, decoded), by each id's entry in the piece table."""
     vocabulary = Tokenizer.from_str(read_tokenizer(tokenizer_path)).get_vocab(with_added_tokens=True)
     pieces = [""] * (max(vocabulary.values()) + 1)
     for piece, number in vocabulary.items():
@@ -196,17 +199,32 @@ def decode(encoded: DataFrame, tokenizer_path: str, key: str = "doc_id") -> Data
                     " ".join(map(pieces.__getitem__, np.frombuffer(ids.as_buffer(), "<u4").tolist()))
                     for ids in batch.column(1)
                 ]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [key, "ids", "decoded"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["key", "ids", "decoded"])
+
+    return join
+
 
+def decode(encoded: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFrame:
+    """The rows of :func:`encode` with ``decoded``: the pieces of their ids, joined by blanks.
+
+    The piece table has one entry per id of the vocabulary, so its size is fixed and each task
+    joins against its own copy. Special tokens are kept.
+    """
     kind = encoded.schema[key].dataType.simpleString()
-    return encoded.select(key, "ids").mapInArrow(join, f"`{key}` {kind}, ids binary, decoded string")
+    rows = encoded.select(F.col(key).alias("key"), "ids")
+    return rows.mapInArrow(_piece_joiner(tokenizer_path), f"key {kind}, ids binary, decoded string").withColumnRenamed("key", key)
 
 
 def encoding_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Token count and SHA-256 digests of each document's ids and decoded text."""
-    both = decode(encode(docs, tokenizer_path), tokenizer_path)
+    """Token count and SHA-256 digests of each document's ids and of the text decoded from them."""
+    join = _piece_joiner(tokenizer_path)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    # Decoding in the task that looks the ids up saves a second Python worker per task.
+    both = _slices(docs, tokenizer_path, "doc_id").mapInArrow(
+        lambda batches: join(_look_up(batches)), f"key {kind}, ids binary, decoded string"
+    )
     return both.select(
-        "doc_id",
+        F.col("key").alias("doc_id"),
         F.expr("cast(octet_length(ids) div 4 as bigint)").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
