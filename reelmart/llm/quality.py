@@ -40,7 +40,7 @@ POLICIES: dict[str, tuple[str, ...]] = {
 
 def mask(rules: tuple[str, ...]) -> int:
     names = list(RULES)
-    return sum(1 << names.index(rule) for rule in rules)
+    return sum(1 << names.index(rule) for rule in set(rules))
 
 
 def measure_text(text: str) -> tuple[int, ...]:
