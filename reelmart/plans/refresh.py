@@ -146,19 +146,19 @@ def full_refresh(
     rid = run_id(spark, input_dir, mode)
     run = f"{output_dir}/_runs/{rid}"
     counts_path = f"{run}/row_counts"
-    published = any(m.endswith(f"-{rid}") for m in files.names(f"{output_dir}/_published"))
+    current = published_run(spark, output_dir) == run
 
     def step_done(name: str) -> None:
         if stop_after == name:
             raise RefreshStopped(name)
 
-    if not (published and _complete(files, counts_path)):
+    if not (current and _complete(files, counts_path)):
         # Staging: the inputs scanned with their declared schemas. The inputs are
         # typed Parquet already, so no copy is written: each table build reads only
         # the columns it needs, and a restart re-reads the unchanged inputs.
         staging = {name: read_table(spark, input_dir, name) for name in REFRESH_INPUTS[mode]}
         _build(spark, files, run, mode, staging, input_dir, counts_path, step_done)
-        if not published:
+        if not current:
             files.touch(f"{output_dir}/_published/{int(time.time() * 1000):015d}-{rid}")
         step_done("publish")
 

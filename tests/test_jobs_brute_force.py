@@ -283,3 +283,12 @@ def test_star_does_not_depend_on_session_zone(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
+
+
+def test_refresh_publishes_the_mode_it_was_asked_for(spark, scratch):
+    from reelmart.plans import refresh
+
+    base = data_dir("sf0.001")
+    for mode in ("as_written", "corrected", "as_written"):
+        counts = {r.table_name: r.row_count for r in refresh.full_refresh(spark, base, scratch, mode).collect()}
+        assert {n: df.count() for n, df in refresh.published_tables(spark, scratch).items()} == counts
