@@ -98,12 +98,12 @@ def corrected_rating_rows(ratings: DataFrame, dim_users: DataFrame) -> DataFrame
 
     These are exactly the rows of the corrected fact. Reports that only need the
     rating's own columns (hour, month, weekday) aggregate these rows directly
-    instead of joining the calendar dimensions back.
+    instead of joining the calendar dimensions back. Repeats go before the join, and the
+    user side is not aggregated, so adaptive execution can split the ratings of a hot user.
     """
-    rows = ratings.select(*RATING_COLUMNS).where(F.col("rated_at").isNotNull())
-    known = known_user_ids(dim_users)
-    kept = rows.join(known, rows["user_id"] == known["_known_user"], "left_semi")
-    return kept.distinct()
+    rows = ratings.select(*RATING_COLUMNS).where(F.col("rated_at").isNotNull()).distinct()
+    known = dim_users.select(F.col("dim_user_id").alias("_known_user"))
+    return rows.join(known, rows["user_id"] == known["_known_user"], "left_semi")
 
 
 def fact_ratings_corrected(
