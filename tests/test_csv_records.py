@@ -117,3 +117,8 @@ def test_random_records_round_trip(spark):
     lines = spark.createDataFrame(records, "file_name string, line_no long, line string")
     got = [tuple(r) for r in csv_records.accepted(lines, spec).collect()]
     assert Counter(got) == Counter(expected)
+
+
+def test_a_file_with_only_a_header_is_counted(spark):
+    lines = spark.createDataFrame([("users.csv", 1, '"id","age"')], "file_name string, line_no long, line string")
+    assert [tuple(r) for r in csv_records.line_counts(lines).collect()] == [("users.csv", 0, 0, 0)]
