@@ -9,6 +9,8 @@ through an exactly-once sink. ``run_*`` functions drain what is available
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,22 +26,13 @@ from reelmart.plans.facts import RATING_COLUMNS
 from reelmart.plans.history import append_members
 from reelmart.sources import csv_records
 from reelmart.sources.schemas import SCHEMAS, struct_type
-from reelmart.streaming.sessions import SESSION_CHANGES, session_changes
+from reelmart.streaming.sessions import STRETCHES, joined_sessions, stretch_totals
 from reelmart.streaming.sinks import BatchLog, event_time
 
-# Rows up to 60 days behind the newest event time already seen are still counted;
-# rows later than the bound are dropped and their state is released.
-ALLOWED_LATENESS = "61 days"
 RATINGS_SCHEMA = struct_type("ratings")
 
-
-_UNIT_MICROS = {"day": 86_400_000_000, "hour": 3_600_000_000, "minute": 60_000_000, "second": 1_000_000}
-
-
-def duration_micros(text: str) -> int:
-    """Microseconds of a duration written as '<count> <days|hours|minutes|seconds>'."""
-    count, unit = text.split()
-    return int(count) * _UNIT_MICROS[unit.rstrip("s")]
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -70,16 +63,31 @@ def _drain(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _start_batches(stream: DataFrame, paths: StreamPaths, handler, mode: str = "append", name: str | None = None):
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB (local disk, checkpointed), not in executor memory.
+
+    No job here drops late rows, so state lives as long as its stream. A query takes its settings
+    over when it starts; the session's own setting is put back afterwards.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def _start_batches(stream: DataFrame, paths: StreamPaths, handler, mode: str = "append", large_state: bool = False):
     writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", paths.checkpoint)
         .foreachBatch(handler)
         .trigger(availableNow=True)
     )
-    if name:
-        writer = writer.queryName(name)
-    _drain(writer.start())
+    with _state_on_disk(stream.sparkSession) if large_state else nullcontext():
+        query = writer.start()
+    _drain(query)
 
 
 # ---- ingest ratings.csv records ---------------------------------------------------
@@ -118,26 +126,22 @@ def current_ingested(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 # ---- de-duplicate rating ids --------------------------------------------------------
 
 
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def run_dedupe(spark: SparkSession, ratings_path: str, paths: StreamPaths, max_files_per_trigger=None) -> None:
     """Pass each rating id on once, however far apart its repeats arrive.
 
     Seen ids live in the checkpointed state store, one entry per id for as long as
-    the stream runs, so the state is kept in RocksDB (local disk, checkpointed)
-    rather than executor memory. The file sink commits each batch through its
-    metadata log, so restarts neither repeat nor lose ids.
+    the stream runs. The file sink commits each batch through its metadata log, so
+    restarts neither repeat nor lose ids.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     stream = read_stream(spark, ratings_path, "ratings", max_files_per_trigger)
-    query = (
+    writer = (
         stream.dropDuplicates(["id"])
         .writeStream.format("parquet")
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
-        .start(paths.sink("deduplicated"))
     )
+    with _state_on_disk(spark):
+        query = writer.start(paths.sink("deduplicated"))
     _drain(query)
 
 
@@ -155,19 +159,17 @@ HOURLY = T.StructType(
 
 
 def run_hourly_counts(
-    spark: SparkSession, ratings_path: str, paths: StreamPaths, max_files_per_trigger=None,
-    allowed_lateness: str = ALLOWED_LATENESS,
+    spark: SparkSession, ratings_path: str, paths: StreamPaths, max_files_per_trigger=None
 ) -> None:
-    """Count ratings per one-hour event-time window, accepting rows up to 60 days late.
+    """Count ratings per one-hour event-time window, however late they arrive.
 
-    Window state older than the watermark is dropped, so state stays bounded;
+    State holds one row per hour with ratings, so it is bounded by the time span;
     updated windows of each micro-batch go to the batch log.
     """
     stream = read_stream(spark, ratings_path, "ratings", max_files_per_trigger)
     windows = (
         stream.where(F.col("rated_at").isNotNull())
         .withColumn("_event", event_time(F.col("rated_at")))
-        .withWatermark("_event", allowed_lateness)
         .groupBy(F.window("_event", "1 hour"))
         .agg(
             F.count(F.lit(1)).alias("rating_count"),
@@ -231,15 +233,13 @@ DAILY_COUNTS = T.StructType(
 
 
 def run_daily_movie_counts(
-    spark: SparkSession, ratings_path: str, paths: StreamPaths, max_files_per_trigger=None,
-    allowed_lateness: str = ALLOWED_LATENESS,
+    spark: SparkSession, ratings_path: str, paths: StreamPaths, max_files_per_trigger=None
 ) -> None:
     """Keep per-day, per-movie rating counts current; late rows update their day."""
     stream = read_stream(spark, ratings_path, "ratings", max_files_per_trigger)
     counts = (
         stream.where(F.col("rated_at").isNotNull() & F.col("movie_id").isNotNull())
         .withColumn("_event", event_time(F.col("rated_at")))
-        .withWatermark("_event", allowed_lateness)
         .groupBy(F.window("_event", "1 day"), "movie_id")
         .agg(F.count(F.lit(1)).alias("rating_count"), F.min("rated_at").alias("_any"))
     )
@@ -248,7 +248,7 @@ def run_daily_movie_counts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write(batch.select(to_date(F.col("_any")).alias("date"), "movie_id", "rating_count"), batch_id)
 
-    _start_batches(counts, paths, handle, mode="update")
+    _start_batches(counts, paths, handle, mode="update", large_state=True)
 
 
 def current_daily_top(spark: SparkSession, paths: StreamPaths, top: int = 10) -> DataFrame:
@@ -263,35 +263,32 @@ def current_daily_top(spark: SparkSession, paths: StreamPaths, top: int = 10) ->
 # ---- sessions -----------------------------------------------------------------------
 
 
-
 def run_user_sessions(
-    spark: SparkSession, ratings_path: str, paths: StreamPaths, max_files_per_trigger=None,
-    allowed_lateness: str = ALLOWED_LATENESS,
+    spark: SparkSession, ratings_path: str, paths: StreamPaths, max_files_per_trigger=None
 ) -> None:
-    """Sessionise users' ratings as they stream in, re-emitting sessions late rows change.
+    """Sessionise users' ratings as they stream in; late rows extend, join or add sessions.
 
-    Distinct rows (all five columns) pass a checkpointed de-duplication within the
-    lateness bound; per-user session state (start, end and count of the sessions
-    still open to late rows) lives in the checkpointed state store. Changed
-    sessions and tombstones of merged-away sessions go to an upsert log.
+    Distinct rows (all five columns) pass a checkpointed de-duplication. Each micro-batch
+    adds its totals per user and half-hour stretch to the log, from which the current
+    sessions follow.
     """
     stream = read_stream(spark, ratings_path, "ratings", max_files_per_trigger)
     rows = (
         stream.where(F.col("user_id").isNotNull() & F.col("rated_at").isNotNull())
-        .withColumn("_event", event_time(F.col("rated_at")))
-        .withWatermark("_event", allowed_lateness)
-        .dropDuplicates([*RATING_COLUMNS, "_event"])
-        .select("user_id", "_event", epoch_micros(F.col("rated_at")).alias("_t"))
+        .dropDuplicates(RATING_COLUMNS)
+        .select("user_id", epoch_micros(F.col("rated_at")).alias("_t"))
     )
-    changes = session_changes(rows, SESSION_GAP_SECONDS, duration_micros(allowed_lateness))
-    log = BatchLog(paths.sink("sessions"), SESSION_CHANGES)
-    _start_batches(changes, paths, log.write, mode="update")
+    log = BatchLog(paths.sink("stretches"), STRETCHES)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.write(stretch_totals(batch, SESSION_GAP_SECONDS), batch_id)
+
+    _start_batches(rows, paths, handle, large_state=True)
 
 
 def current_user_sessions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Current sessions: the latest version of each (user, start), tombstones removed."""
-    latest = BatchLog(paths.sink("sessions"), SESSION_CHANGES).latest(spark, ["user_id", "session_start"])
-    return latest.where(~F.col("deleted")).select("user_id", "session_start", "session_end", "rating_count")
+    """One row per session over all ratings that have arrived."""
+    return joined_sessions(BatchLog(paths.sink("stretches"), STRETCHES).read(spark), SESSION_GAP_SECONDS)
 
 
 # ---- incremental star append ------------------------------------------------------
@@ -306,7 +303,7 @@ TIME_KEYS = T.StructType([T.StructField("dim_time_id", T.LongType()), T.StructFi
 
 def run_fact_append(
     spark: SparkSession, ratings_path: str, users: DataFrame, occupations: DataFrame, paths: StreamPaths,
-    max_files_per_trigger=None, allowed_lateness: str = ALLOWED_LATENESS,
+    max_files_per_trigger=None,
 ) -> None:
     """Append arriving ratings to the corrected fact, adding date and time members with stable keys.
 
@@ -320,10 +317,7 @@ def run_fact_append(
     stream = read_stream(spark, ratings_path, "ratings", max_files_per_trigger)
     rows = (
         stream.where(F.col("rated_at").isNotNull())
-        .withColumn("_event", event_time(F.col("rated_at")))
-        .withWatermark("_event", allowed_lateness)
-        .dropDuplicates([*RATING_COLUMNS, "_event"])
-        .drop("_event")
+        .dropDuplicates(RATING_COLUMNS)
     )
     dates = BatchLog(paths.sink("dim_date"), DATE_KEYS)
     times = BatchLog(paths.sink("dim_time"), TIME_KEYS)
@@ -356,7 +350,7 @@ def run_fact_append(
         ), batch_id)
         kept.unpersist()
 
-    _start_batches(rows, paths, handle)
+    _start_batches(rows, paths, handle, large_state=True)
 
 
 def current_fact(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -5,13 +5,18 @@ from __future__ import annotations
 import os
 import shutil
 from collections import Counter
+from datetime import timedelta
+from functools import reduce
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from reelmart import jobs
+from reelmart.operators.sessions import SESSION_GAP_SECONDS as GAP
 from reelmart.sources.tables import read_table
 from reelmart.streaming import ratings as stream
+from reelmart.streaming.sessions import joined_sessions, stretch_totals
 from tests.compare import norm_rows
 from tests.conftest import data_dir
 
@@ -54,11 +59,6 @@ def feed(scratch):
     return source, prepare, add, scratch
 
 
-# Re-sent copies of a rating can come years later in event time in this small feed;
-# a wide lateness bound keeps every row so results equal the batch ones.
-WIDE = "36500 days"
-
-
 def _two_phases(run, spark, source, add, paths, **options):
     add(2)
     run(spark, source, paths, max_files_per_trigger=1, **options)
@@ -83,7 +83,7 @@ def test_hourly_counts_with_late_rows_in_feed_order(spark, feed):
     source, prepare, add, scratch = feed
     prepare("ratings")
     paths = stream.StreamPaths(os.path.join(scratch, "job"))
-    _two_phases(stream.run_hourly_counts, spark, source, add, paths, allowed_lateness=WIDE)
+    _two_phases(stream.run_hourly_counts, spark, source, add, paths)
     got = Counter(norm_rows(stream.current_hourly_counts(spark, paths).collect()))
     want = Counter(norm_rows(jobs.stream_hourly_rating_counts(spark, data_dir(BASE)).collect()))
     assert got == want
@@ -97,10 +97,10 @@ def test_movie_stats_and_daily_top(spark, feed):
     daily = stream.StreamPaths(os.path.join(scratch, "daily"))
     add(2)
     stream.run_movie_stats(spark, source, stats, max_files_per_trigger=1)
-    stream.run_daily_movie_counts(spark, source, daily, max_files_per_trigger=1, allowed_lateness=WIDE)
+    stream.run_daily_movie_counts(spark, source, daily, max_files_per_trigger=1)
     add(2)
     stream.run_movie_stats(spark, source, stats, max_files_per_trigger=1)
-    stream.run_daily_movie_counts(spark, source, daily, max_files_per_trigger=1, allowed_lateness=WIDE)
+    stream.run_daily_movie_counts(spark, source, daily, max_files_per_trigger=1)
     base = data_dir(BASE)
     assert Counter(norm_rows(stream.current_movie_stats(spark, stats).collect())) == Counter(
         norm_rows(jobs.stream_movie_running_stats(spark, base).collect()))
@@ -112,7 +112,7 @@ def test_sessions_follow_late_rows(spark, feed):
     source, prepare, add, scratch = feed
     prepare("ratings")
     paths = stream.StreamPaths(os.path.join(scratch, "job"))
-    _two_phases(stream.run_user_sessions, spark, source, add, paths, allowed_lateness=WIDE)
+    _two_phases(stream.run_user_sessions, spark, source, add, paths)
     got = Counter(norm_rows(stream.current_user_sessions(spark, paths).collect()))
     batch = jobs.user_rating_sessions(spark, data_dir(BASE)).drop("distinct_movies")
     assert got == Counter(norm_rows(batch.collect()))
@@ -125,10 +125,10 @@ def test_fact_append_keeps_keys_stable(spark, feed):
     base = data_dir(BASE)
     users, occupations = read_table(spark, base, "users"), read_table(spark, base, "occupations")
     add(2)
-    stream.run_fact_append(spark, source, users, occupations, paths, max_files_per_trigger=1, allowed_lateness=WIDE)
+    stream.run_fact_append(spark, source, users, occupations, paths, max_files_per_trigger=1)
     dates_before = {tuple(r) for r in stream.current_date_dimension(spark, paths).collect()}
     add(2)
-    stream.run_fact_append(spark, source, users, occupations, paths, max_files_per_trigger=1, allowed_lateness=WIDE)
+    stream.run_fact_append(spark, source, users, occupations, paths, max_files_per_trigger=1)
     dates_after = {tuple(r) for r in stream.current_date_dimension(spark, paths).collect()}
     assert dates_before <= dates_after
     keys = [r.dim_date_id for r in stream.current_date_dimension(spark, paths).collect()]
@@ -152,30 +152,41 @@ def test_ingest_exactly_once_across_restart(spark, feed):
     assert got == Counter(norm_rows(want.collect()))
 
 
-def test_rows_beyond_the_lateness_bound_are_dropped(spark, feed):
+def test_latest_rows_first(spark, feed):
+    source, prepare, add, scratch = feed
+    prepare("ratings", parts=3, late_last=True)
+    add(3)
+    hourly, sessions = (stream.StreamPaths(os.path.join(scratch, name)) for name in ("hourly", "sessions"))
+    stream.run_hourly_counts(spark, source, hourly, max_files_per_trigger=1)
+    stream.run_user_sessions(spark, source, sessions, max_files_per_trigger=1)
+    timed = read_table(spark, data_dir(BASE), "ratings").where("rated_at IS NOT NULL").count()
+    assert sum(r.rating_count for r in stream.current_hourly_counts(spark, hourly).collect()) == timed
+    batch = jobs.user_rating_sessions(spark, data_dir(BASE)).drop("distinct_movies")
+    assert Counter(norm_rows(stream.current_user_sessions(spark, sessions).collect())) == Counter(norm_rows(batch.collect()))
+
+
+def test_streams_leave_the_session_settings_alone(spark, feed):
     source, prepare, add, scratch = feed
     prepare("ratings")
-    paths = stream.StreamPaths(os.path.join(scratch, "job"))
-    _two_phases(stream.run_hourly_counts, spark, source, add, paths)
-    total = sum(r.rating_count for r in stream.current_hourly_counts(spark, paths).collect())
-    kept_all = read_table(spark, data_dir(BASE), "ratings").where("rated_at IS NOT NULL").count()
-    assert 0.95 * kept_all <= total <= kept_all
+    add(1)
+    before = spark.conf.get(stream.STATE_STORE)
+    stream.run_dedupe(spark, source, stream.StreamPaths(os.path.join(scratch, "job")))
+    assert spark.conf.get(stream.STATE_STORE) == before != stream.ROCKSDB_STATE_STORE
+
 
+def _sessions(spark, *batches: list[int]) -> list[tuple[int, int]]:
+    """(length in microseconds, count) of one user's sessions over the times of several micro-batches."""
+    totals = [stretch_totals(spark.createDataFrame([(1, t) for t in b], "user_id long, _t long"), GAP) for b in batches]
+    found = joined_sessions(reduce(DataFrame.union, totals), GAP).orderBy("session_start").collect()
+    return [((r.session_end - r.session_start) // timedelta(microseconds=1), r.rating_count) for r in found]
 
-def test_session_merge_rule():
-    from reelmart.streaming.sessions import merge_sessions
 
+def test_late_rows_join_sessions_up_to_the_gap(spark):
     minute = 60_000_000
-    sessions = [(0, 10 * minute, 3), (70 * minute, 80 * minute, 2)]
+    early, later = [0, 5 * minute, 10 * minute], [70 * minute, 80 * minute]
+    assert _sessions(spark, early, later) == [(10 * minute, 3), (10 * minute, 2)]
     # A late row 30 minutes after the first session and 30 before the second joins both.
-    assert merge_sessions(sessions, [40 * minute], 30 * minute) == [(0, 80 * minute, 6)]
+    assert _sessions(spark, early, later, [40 * minute]) == [(80 * minute, 6)]
     # One microsecond later it is past the gap after the first session and joins only the second.
-    assert merge_sessions(sessions, [40 * minute + 1], 30 * minute) == [(0, 10 * minute, 3), (40 * minute + 1, 80 * minute, 3)]
-    assert merge_sessions([], [5, 5, 5], 0) == [(5, 5, 3)]
-
-
-def test_duration_parsing():
-    from reelmart.streaming.ratings import duration_micros
-
-    assert duration_micros("61 days") == 61 * 86_400_000_000
-    assert duration_micros("2 hours") == 7_200_000_000
+    assert _sessions(spark, early, later, [40 * minute + 1]) == [(10 * minute, 3), (40 * minute - 1, 3)]
+    assert _sessions(spark, [-5, -5], [5]) == [(10, 3)]
