@@ -9,10 +9,12 @@ return to the slices to take the place of the numbers. Texts themselves are neve
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,17 @@ def read_tokenizer(path: str) -> str:
     return content
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> Tokenizer:
+    """The tokenizer of a worker process, shared by its tasks: each new one would hold more memory."""
+    # Spark gives every core a task of its own; threads inside a task would only add memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    encoder = Tokenizer.from_str(tokenizer)
+    encoder.no_truncation()
+    encoder.no_padding()
+    return encoder
+
+
 def _packed(numbers: np.ndarray | list[int]) -> bytes:
     """Numbers as four planes of bytes, compressed: the upper planes are mostly zero."""
     return zstandard.compress(np.array(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
@@ -103,9 +116,7 @@ def word_ids(words: DataFrame, tokenizer: str) -> DataFrame:
     """Rows (slice, group, steps, words) with the words replaced by their ``counts`` of ids and ``ids``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Tokenizer.from_str(tokenizer)
-        encoder.no_truncation()
-        encoder.no_padding()
+        encoder = _encoder(tokenizer)
         current, table = None, {}
         for batch in batches:
             counts, ids = [], []
