@@ -11,7 +11,8 @@ Texts that agree on a whole band of coordinates meet in a bucket. There each tex
 with the bucket's smallest and largest member only (keys are hashes, so these are two random
 members), and buckets of any size cost two comparisons per text at most.
 Buckets over two neighbouring bands do the same for texts that meet mostly unlike ones in the
-first kind. All comparisons are exact; linked texts form classes by connected components.
+first kind; they are formed only where a text shares both bands with others. All comparisons
+are exact; linked texts form classes by connected components.
 """
 
 from __future__ import annotations
@@ -85,12 +86,12 @@ def signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def bucket_keys(signature: np.ndarray) -> np.ndarray:
-    """For each signature the hashes of its bands, then of each band with the next."""
+    """The hash of each band of each signature, with the band's number in its lowest five bits."""
     bands = np.zeros((len(signature), BANDS), np.uint64)
     for row in range(ROWS):
         bands = mix(bands * np.uint64(MULTIPLIER) + signature[:, row::ROWS])
-    bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
-    return np.hstack([bands, mix(bands * np.uint64(MULTIPLIER) + np.roll(bands, -1, axis=1))]).view(np.int64)
+    number = np.arange(BANDS, dtype=np.uint64)
+    return (mix(bands + number) >> np.uint64(5) << np.uint64(5) | number).view(np.int64)
 
 
 def _keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,6 +127,23 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _heads(members: DataFrame) -> DataFrame:
+    """The smallest and the largest text key of every ``bucket`` with two texts or more."""
+    ends = F.array(F.min("text_key"), F.max("text_key"))
+    return members.groupBy("bucket").agg(ends.alias("heads")).filter("heads[0] < heads[1]")
+
+
+def _joint_buckets(shared: DataFrame) -> DataFrame:
+    """``text_key`` and ``bucket`` for each two neighbouring bands that a text shares with others.
+
+    Texts that agree on both bands agree on each, so bands that no other text has are left out.
+    """
+    band = F.collect_set("bucket").alias("bands")
+    following = f"filter(bands, b -> b & 31 = ((a & 31) + 1) % {BANDS})"
+    joint = F.expr(f"flatten(transform(bands, a -> transform({following}, b -> xxhash64(a, b))))")
+    return shared.groupBy("text_key").agg(band).select("text_key", F.explode(joint).alias("bucket"))
+
+
 def similar_texts(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """Links ``node``, ``other`` between text keys of similarity 0.8 or more.
 
@@ -133,11 +151,14 @@ def similar_texts(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     of ``texts`` (``doc_id``, ``text_key``, ``text``) that its text is read from.
     """
     members = distinct.select("text_key", F.explode("buckets").alias("bucket"))
-    ends = F.array(F.min("text_key"), F.max("text_key"))
-    heads = members.groupBy("bucket").agg(ends.alias("heads")).filter("heads[0] < heads[1]")
-    met = members.join(heads, "bucket").select("text_key", F.explode("heads").alias("head")).filter("head != text_key")
+    heads = _heads(members)
+    shared = members.join(heads, "bucket")
+    joint = _joint_buckets(shared)
+    joint_heads = _heads(joint)
+    met = shared.unionByName(joint.join(joint_heads, "bucket")).select("text_key", F.explode("heads").alias("head"))
     # The two ends of a bucket meet once, under the smaller.
-    pairs = met.join(heads.select(F.col("heads")[1].alias("head"), F.col("heads")[0].alias("text_key")).distinct(), ["head", "text_key"], "left_anti").distinct()
+    ends = heads.unionByName(joint_heads).select(F.col("heads")[1].alias("head"), F.col("heads")[0].alias("text_key"))
+    pairs = met.filter("head != text_key").distinct().join(ends.distinct(), ["head", "text_key"], "left_anti")
     # A head with many members is compared in several tasks, each with its own copy of the head.
     parts = pairs.groupBy("head").agg(F.ceil(F.count("*") / COMPARED_TOGETHER).alias("parts"))
     dealt = pairs.join(parts, "head").select(
