@@ -27,8 +27,12 @@ from reelmart.session import work_location
 
 #: Documents handled at once inside a task, to bound its memory.
 TOGETHER = 500
+#: Text of a slice, unless one Arrow batch has more: larger slices repeat fewer words, smaller ones take less memory.
+SLICE_BYTES = 64 << 20
 #: Groups of words per shuffle partition: a task holds the distinct words of one group.
 GROUPS = 4
+#: Packed words and numbers are written and shuffled, so disk matters more than the time to pack them.
+LEVEL = 9
 
 
 def read_tokenizer(path: str) -> str:
@@ -53,7 +57,7 @@ def _encoder(tokenizer: str) -> Tokenizer:
 
 def _packed(numbers: np.ndarray | list[int]) -> bytes:
     """Numbers as four planes of bytes, compressed: the upper planes are mostly zero."""
-    return zstandard.compress(np.array(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+    return zstandard.compress(np.array(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), LEVEL)
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
@@ -68,11 +72,25 @@ def _grown(values: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate([values, np.zeros(max(size, 2 * len(values)) - len(values), values.dtype)])
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches of up to ``SLICE_BYTES``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if held and sum(b.nbytes for b in held) + batch.nbytes > SLICE_BYTES:
+            yield pa.concat_batches(held)
+            held = []
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _word_numberer(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (key, text) to (slice, keys, sizes, numbers, words), each of up to ``TOGETHER`` documents.
+    """Rows (key, text) to (slice, keys, sizes, numbers, single, words), each of up to ``TOGETHER`` documents.
 
-    ``sizes`` has the words of each document, ``numbers`` those words. The first row of a slice
-    also has its distinct words: for each group their numbers, as differences, and the words.
+    ``sizes`` has the number of words of each document, ``numbers`` those words, counted from 1. Words that
+    occur once in the slice come last and in order, so 0 stands for each of them and ``single`` is
+    the first. The first row of a slice also has its distinct words: for each group their numbers,
+    as differences, and the words.
     """
     kind = pa.list_(pa.struct([("group", pa.int32()), ("steps", pa.binary()), ("words", pa.binary())]))
 
@@ -84,30 +102,39 @@ def _word_numberer(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             {
                 "group": g,
                 "steps": _packed(np.diff(m, prepend=0)),
-                "words": zstandard.compress(b" ".join([words[n] for n in m])),
+                "words": zstandard.compress(b" ".join([words[n] for n in m]), LEVEL),
             }
             for g, m in members.items()
         ]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _joined(batches):
             counts: Counter[bytes] = Counter()
             for text in batch.column(1):
                 counts.update(text.as_py().split())
-            words = [word for word, _ in counts.most_common()]  # frequent words get small numbers
+            # Frequent words get small numbers. Among those of like frequency the words of a group
+            # follow each other by spelling, which packs best.
+            again = [word for word, count in counts.items() if count > 1]
+            again.sort(key=lambda word: (-counts[word].bit_length(), zlib.crc32(word) % groups, word))
+            words = again + [word for word, count in counts.items() if count == 1]
             number = {word: n for n, word in enumerate(words)}
+            single = len(again)
             name = uuid.uuid4().int >> 65
             for first in range(0, batch.num_rows, TOGETHER):
                 part = batch.slice(first, TOGETHER)
                 texts = [text.as_py().split() for text in part.column(1)]
+                numbers = np.array([number[word] for text in texts for word in text], np.int64)
+                once = numbers >= len(again)
                 columns = [
                     pa.array([name], pa.int64()),
                     pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column(0)),
                     pa.array([_packed(list(map(len, texts)))], pa.binary()),
-                    pa.array([_packed([number[word] for text in texts for word in text])], pa.binary()),
+                    pa.array([_packed(np.where(once, 0, numbers + 1))], pa.binary()),
+                    pa.array([single], pa.int64()),
                     pa.array([None if first else grouped(words)], kind),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["slice", "keys", "sizes", "numbers", "words"])
+                single += int(once.sum())
+                yield pa.RecordBatch.from_arrays(columns, ["slice", "keys", "sizes", "numbers", "single", "words"])
 
     return run
 
@@ -147,13 +174,13 @@ def _slices(docs: DataFrame, tokenizer_path: str, key: str) -> DataFrame:
     # Both uses below must see the same numbers, so the numbered texts are written once.
     location = work_location(spark, "numbered-words")
     parts = "`group`: int, steps: binary, words: binary"
-    schema = f"slice bigint, keys array<{kind}>, sizes binary, numbers binary, words array<struct<{parts}>>"
+    schema = f"slice bigint, keys array<{kind}>, sizes binary, numbers binary, single bigint, words array<struct<{parts}>>"
     numbered = docs.select(F.col(key).alias("key"), text.alias("text")).mapInArrow(_word_numberer(groups), schema)
     numbered.write.parquet(location)
     numbered = spark.read.schema(schema).parquet(location)
     table = word_ids(numbered.select("slice", F.inline("words")), read_tokenizer(tokenizer_path))
-    words = table.select("slice", F.lit(None).cast(f"array<{kind}>").alias("keys"), "counts", "steps", "ids")
-    texts = numbered.select("slice", "keys", "sizes", "numbers", F.lit(None).cast("binary"))
+    words = table.select("slice", F.lit(None).cast(f"array<{kind}>").alias("keys"), "counts", "steps", F.lit(None), "ids")
+    texts = numbered.select("slice", "keys", "sizes", "numbers", "single", F.lit(None).cast("binary"))
     return words.union(texts).repartition("slice").sortWithinPartitions("slice", F.col("keys").isNotNull())
 
 
@@ -162,7 +189,7 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # The words of a slice come before its texts: where the ids of each number start, and how many.
     current = None
     for batch in batches:
-        for name, keys, sizes, numbers, ids in zip(*batch.columns):
+        for name, keys, sizes, numbers, single, ids in zip(*batch.columns):
             if name.as_py() != current:
                 current, fill = name.as_py(), 0
                 start, count, known = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, "<u4")
@@ -175,6 +202,9 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 known[fill : fill + len(ids)] = ids
                 fill += len(ids)
                 continue
+            once = numbers == 0
+            numbers = numbers.astype(np.int64) - 1
+            numbers[once] = single.as_py() + np.arange(once.sum())
             ends = np.cumsum(count[numbers])
             at = np.repeat(start[numbers] - ends + count[numbers], count[numbers]) + np.arange(ends[-1] if len(ends) else 0)
             edges = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])] * 4
