@@ -1,4 +1,4 @@
-"""Join helpers: broadcast a dimension-sized side only after checking its size."""
+"""Join helpers: size-checked broadcasts, and lookups that spread the rows of a hot key."""
 
 from __future__ import annotations
 
@@ -19,3 +19,21 @@ def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     """
     pinned = side.checkpoint()
     return F.broadcast(pinned) if pinned.count() <= max_rows else pinned
+
+
+# Tasks that the rows of one key are spread over; the key table is repeated as often.
+SPREAD = 16
+
+
+def flag_known(rows: DataFrame, column: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """``rows`` with ``flag``: true where ``column`` is among the ``key`` values of ``keys``, else NULL.
+
+    Repeated keys never multiply a row. A hot value of ``column`` would put all its rows into
+    one task, so rows are dealt over ``SPREAD`` parts by their content, and every distinct key
+    is present in each part.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    known = keys.select(F.col(key).alias("_key")).distinct().select("_key", parts.alias("_key_part"), F.lit(True).alias(flag))
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)).cast("int"))
+    same = (dealt[column] == known["_key"]) & (dealt["_part"] == known["_key_part"])
+    return dealt.join(known, same, "left").drop("_part", "_key", "_key_part")

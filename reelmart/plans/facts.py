@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.calendar import time_of_day_micros, to_date
-from reelmart.operators.joins import broadcast_if_small
+from reelmart.operators.joins import broadcast_if_small, flag_known
 
 RATING_COLUMNS = ["id", "user_id", "movie_id", "rating", "rated_at"]
 
@@ -88,11 +88,6 @@ def fact_ratings(
     )
 
 
-def known_user_ids(dim_users: DataFrame) -> DataFrame:
-    """Distinct user ids of the user dimension, as ``_known_user``."""
-    return dim_users.select(F.col("dim_user_id").alias("_known_user")).distinct()
-
-
 def corrected_rating_rows(ratings: DataFrame, dim_users: DataFrame) -> DataFrame:
     """Distinct ratings rows with a known user and a rating time.
 
@@ -125,8 +120,7 @@ def fact_ratings_corrected(
 def fact_rejected_ratings(ratings: DataFrame, dim_users: DataFrame) -> DataFrame:
     """Distinct ratings rows the corrected fact cannot take, with the reason."""
     rows = ratings.select(*RATING_COLUMNS).distinct()
-    known = known_user_ids(dim_users).withColumn("_is_known", F.lit(True))
-    flagged = rows.join(known, rows["user_id"] == known["_known_user"], "left")
+    flagged = flag_known(rows, "user_id", dim_users, "dim_user_id", "_is_known")
     reason = F.when(F.col("rated_at").isNull(), F.lit("rated_at_null")).when(
         F.col("_is_known").isNull(), F.lit("user_not_in_dim_users")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import folded_tag
+from reelmart.operators.joins import flag_known
 from reelmart.operators.sequences import epoch_micros, running_max_before
 from reelmart.plans.facts import RATING_COLUMNS
 from reelmart.sources.schemas import LENGTH_LIMITS
@@ -88,15 +89,11 @@ def conflicting_rating_ids(ratings: DataFrame) -> DataFrame:
 def invalid_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings rows with missing or out-of-range values or broken references.
 
-    References are checked against distinct parent ids through left joins, so a
-    repeated parent id never multiplies a rating row.
+    References are checked against distinct parent ids, so a repeated parent id never
+    multiplies a rating row, and the rows of a hot user or movie are spread over tasks.
     """
-    uids = users.select(F.col("id").alias("_uid")).distinct().withColumn("_u", F.lit(True))
-    mids = movies.select(F.col("id").alias("_mid")).distinct().withColumn("_m", F.lit(True))
-    rows = ratings.select(*RATING_COLUMNS)
-    checked = rows.join(uids, rows["user_id"] == uids["_uid"], "left").join(
-        mids, rows["movie_id"] == mids["_mid"], "left"
-    )
+    rows = flag_known(ratings.select(*RATING_COLUMNS), "user_id", users, "id", "_u")
+    checked = flag_known(rows, "movie_id", movies, "id", "_m")
     rating = F.col("rating")
     problems = F.array_compact(
         F.array(

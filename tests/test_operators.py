@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.functions.calendar import age_group, time_of_day_micros
+from reelmart.operators.joins import flag_known
 from reelmart.operators.keys import dense_key, dense_rank
 from reelmart.operators.sequences import neighbour_values, running_max_before, sessionize
 
@@ -124,3 +125,27 @@ def test_broadcast_only_below_the_row_limit(spark):
     assert joins(broadcast_if_small(small, max_rows=10))
     assert not joins(broadcast_if_small(big.select("k"), max_rows=10))
     assert broadcast_if_small(big.select("k"), max_rows=10).count() == 1000
+
+
+def test_flag_known_keeps_every_row_once_and_spreads_a_hot_key(spark):
+    rows = spark.createDataFrame([(i, 7) for i in range(500)] + [(500, 8), (501, None)], "id long, user_id long")
+    keys = spark.createDataFrame([(7,), (7,), (9,), (None,)], "id long")
+    flagged = flag_known(rows, "user_id", keys, "id", "known")
+    assert flagged.columns == ["id", "user_id", "known"]
+    found = {r.id: r.known for r in flagged.collect()}
+    assert flagged.count() == 502 and found == {i: True if i < 500 else None for i in range(502)}
+
+
+def test_flag_known_joins_a_hot_key_in_several_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    rows = spark.createDataFrame([(i, 7) for i in range(500)], "id long, user_id long")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        flagged = flag_known(rows, "user_id", rows.select("user_id"), "user_id", "known")
+        tasks = flagged.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(tasks) > 3 and max(r["count"] for r in tasks) < 300
