@@ -7,12 +7,16 @@ Two texts keep the same dart with a probability equal to their weighted similari
 costs about as many darts as coordinates (times a logarithm) plus one look at each shingle,
 instead of one look at each shingle per coordinate.
 
-Texts that agree on a whole band of coordinates meet in a bucket. There each text is compared
-with the bucket's smallest and largest member only (keys are hashes, so these are two random
-members), and buckets of any size cost two comparisons per text at most.
-Buckets over two neighbouring bands do the same for texts that meet mostly unlike ones in the
-first kind; they are formed only where a text shares both bands with others. All comparisons
-are exact; linked texts form classes by connected components.
+Texts that agree on a whole band of coordinates meet in a bucket. There each text is first
+compared with the bucket's smallest and largest member (keys are hashes, so these are two random
+members), which settles most buckets at two comparisons per text. Buckets over two neighbouring
+bands do the same for texts that meet mostly unlike ones in the first kind; they are formed only
+where a text shares both bands with others.
+
+Buckets whose texts are then still in different classes go on: their texts are compared with
+the members of other classes that agree with them on the most coordinates, then with more and
+more of them, until no pair is left that could be similar. All comparisons are exact; linked
+texts form classes by connected components.
 """
 
 from __future__ import annotations
@@ -37,6 +41,14 @@ COORDINATES = BANDS * ROWS
 DARTS = COORDINATES * (np.log(COORDINATES) + 4)
 #: Texts compared with one bucket head in one task.
 COMPARED_TOGETHER = 512
+#: Two texts of similarity 0.8 agree on fewer coordinates once in three million pairs.
+LEAST_AGREEING = 56
+#: Members of a bucket whose signatures meet in one task; a larger bucket is cut into parts that meet pairwise.
+MET_TOGETHER = 2048
+#: Texts that a text is compared with in the first turn, and how many times more in each further one.
+CLOSEST, MORE = 4, 8
+#: Up to so many text keys are sent to every task, so that only their texts are shuffled.
+KEYS_SENT = 1_000_000
 
 RANK_BITS = np.uint64(46)
 UNHIT = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -99,12 +111,14 @@ def _keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, offsets = text_bytes(batch.column(2))
         for first, last in slices(offsets):
             shingles, starts = Words.of(data, offsets[first : last + 1]).shingles(SHINGLE)
-            keys = bucket_keys(signatures(shingles, starts))
+            signature = signatures(shingles, starts)
+            keys = bucket_keys(signature)
             filled = np.diff(starts) > 0
             ends = np.concatenate([[0], np.cumsum(filled * keys.shape[1])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].ravel()))
+            sketches = pa.array([row.tobytes() for row in signature.astype(np.uint8)], pa.binary())
             kept = [column.slice(first, last - first) for column in batch.columns[:2]]
-            yield pa.RecordBatch.from_arrays([*kept, lists], ["doc_id", "text_key", "buckets"])
+            yield pa.RecordBatch.from_arrays([*kept, lists, sketches], ["doc_id", "text_key", "buckets", "sketch"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,8 +158,8 @@ def _joint_buckets(shared: DataFrame) -> DataFrame:
     return shared.groupBy("text_key").agg(band).select("text_key", F.explode(joint).alias("bucket"))
 
 
-def similar_texts(distinct: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links ``node``, ``other`` between text keys of similarity 0.8 or more.
+def _links_to_heads(distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``node``, ``other`` between the heads of buckets and their members.
 
     ``distinct`` has each ``text_key`` once with its ``buckets`` and ``first_id``, the document
     of ``texts`` (``doc_id``, ``text_key``, ``text``) that its text is read from.
@@ -159,6 +173,11 @@ def similar_texts(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     # The two ends of a bucket meet once, under the smaller.
     ends = heads.unionByName(joint_heads).select(F.col("heads")[1].alias("head"), F.col("heads")[0].alias("text_key"))
     pairs = met.filter("head != text_key").distinct().join(ends.distinct(), ["head", "text_key"], "left_anti")
+    return _similar(pairs, distinct, texts)
+
+
+def _similar(pairs: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``node``, ``other`` for those of the ``pairs`` (``head``, ``text_key``) that are 0.8 similar or more."""
     # A head with many members is compared in several tasks, each with its own copy of the head.
     parts = pairs.groupBy("head").agg(F.ceil(F.count("*") / COMPARED_TOGETHER).alias("parts"))
     dealt = pairs.join(parts, "head").select(
@@ -174,6 +193,101 @@ def similar_texts(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_compare, "node bigint, other bigint")
 
 
+def _closest(keys: np.ndarray, classes: np.ndarray, sketches: np.ndarray, limit: int) -> Iterator[tuple[int, int | None]]:
+    """Pairs of members of different classes that may be similar, at most ``limit`` for each member.
+
+    A member that has more comes once more, with None. Every pair has a member outside the
+    largest class, so only those look for others.
+    """
+    names, which, sizes = np.unique(classes, return_inverse=True, return_counts=True)
+    for row in np.flatnonzero(which != sizes.argmax()) if len(names) > 1 else ():
+        agreeing = np.count_nonzero(sketches == sketches[row], axis=1)
+        near = np.flatnonzero((agreeing >= LEAST_AGREEING) & (which != which[row]))
+        key = int(keys[row])
+        if len(near) > limit:
+            near = near[np.argpartition(-agreeing[near], limit)[:limit]]
+            yield key, None
+        for other in keys[near].tolist():
+            yield min(key, other), max(key, other)
+
+
+def _closest_in_cells(limit: int):
+    """For rows (cell, text_key, class, sketch) in order of cells: the pairs ``head``, ``text_key`` of each cell."""
+
+    def pairs_of(columns: list[np.ndarray]) -> pa.RecordBatch:
+        bounds = np.flatnonzero(np.diff(columns[0])) + 1
+        cells = zip([0, *bounds], [*bounds, len(columns[0])])
+        pairs = {pair for a, b in cells for pair in _closest(*(c[a:b] for c in columns[1:]), limit)}
+        heads, others = zip(*pairs) if pairs else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(heads, pa.int64()), pa.array(others, pa.int64())], ["head", "text_key"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = [*(np.empty(0, np.int64) for _ in range(3)), np.empty((0, COORDINATES), np.uint8)]
+        for batch in batches:
+            sketches = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, COORDINATES)
+            new = [*(batch.column(i).to_numpy() for i in range(3)), sketches]
+            rest = [np.concatenate(pair) for pair in zip(rest, new)]
+            if len(rest[0]):
+                last = int(np.searchsorted(rest[0], rest[0][-1]))  # this cell may go on in the next batch
+                if last:
+                    yield pairs_of([column[:last] for column in rest])
+                    rest = [column[last:] for column in rest]
+        if len(rest[0]):
+            yield pairs_of(rest)
+
+    return run
+
+
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows of ``members`` (``text_key``, ``bucket``) in buckets of several classes, with ``class`` and ``parts``."""
+    name = F.coalesce("component", "text_key").alias("class")
+    classed = members.join(components, F.col("text_key") == F.col("node"), "left").select("text_key", "bucket", name)
+    several = (
+        classed.groupBy("bucket")
+        .agg(F.min("class").alias("least"), F.max("class").alias("most"), F.count("*").alias("members"))
+        .filter("least < most")
+        .select("bucket", F.ceil(F.col("members") / MET_TOGETHER).alias("parts"))
+    )
+    return classed.join(several, "bucket")
+
+
+def _in_cells(unsettled: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Each member with its sketch, once for every part of its bucket that its own part meets."""
+    part = F.pmod(F.xxhash64("text_key"), "parts")
+    met = unsettled.withColumn("part", part).withColumn("met", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    cell = F.xxhash64("bucket", F.least("part", "met"), F.greatest("part", "met")).alias("cell")
+    placed = met.select(cell, "text_key", "class").join(distinct.select("text_key", "sketch"), "text_key")
+    return placed.select("cell", "text_key", "class", "sketch").repartition("cell").sortWithinPartitions("cell")
+
+
+def similar_components(distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the texts linked by chains of similarity 0.8 or more.
+
+    ``distinct`` and ``texts`` are those of the links to heads; ``distinct`` also has the
+    ``sketch`` of each text, one byte of every coordinate of its signature.
+    """
+    components = connected_components(_links_to_heads(distinct, texts))
+    members = distinct.select("text_key", F.explode("buckets").alias("bucket"))
+    compared, limit, more = None, CLOSEST, True
+    while more:
+        unsettled = _unsettled(members, components).checkpoint()
+        found = _in_cells(unsettled, distinct).mapInArrow(_closest_in_cells(limit), "head bigint, text_key bigint")
+        found = found.distinct().checkpoint()
+        more = not found.filter("text_key is null").isEmpty()
+        pairs = found.filter("text_key is not null")
+        new = pairs if compared is None else pairs.join(compared, ["head", "text_key"], "left_anti")
+        keys = new.select(F.explode(F.array("head", "text_key")).alias("key")).distinct().checkpoint()
+        needed = keys.count()
+        if needed:
+            sent = F.broadcast(keys) if needed <= KEYS_SENT else keys
+            links = _similar(new, distinct, texts.join(sent, F.col("text_key") == F.col("key"), "left_semi"))
+            known = components.select("node", F.col("component").alias("other"))
+            components = connected_components(known.unionByName(links))
+        compared = pairs if compared is None else compared.unionByName(new)
+        members, limit = unsettled.select("text_key", "bucket"), limit * MORE
+    return components
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``class_id`` and ``class_size`` of every document.
 
@@ -186,15 +300,20 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     checkpoint_dir(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = keyed.mapInArrow(_keys_of, f"doc_id {kind}, text_key bigint, buckets array<bigint>").checkpoint()
+    signed = keyed.mapInArrow(_keys_of, f"doc_id {kind}, text_key bigint, buckets array<bigint>, sketch binary").checkpoint()
     distinct = (
         signed.filter(F.size("buckets") > 0)
         .groupBy("text_key")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.any_value("buckets").alias("buckets"))
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.count("*").alias("copies"),
+            F.any_value("buckets").alias("buckets"),
+            F.any_value("sketch").alias("sketch"),
+        )
     )
-    components = connected_components(similar_texts(distinct, keyed))
+    components = similar_components(distinct, keyed)
     root = F.coalesce("component", "text_key").alias("root")
-    rooted = distinct.drop("buckets").join(components, F.col("text_key") == F.col("node"), "left").select(
+    rooted = distinct.drop("buckets", "sketch").join(components, F.col("text_key") == F.col("node"), "left").select(
         "text_key", "first_id", "copies", root
     )
     classes = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size"))

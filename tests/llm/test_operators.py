@@ -70,6 +70,31 @@ def test_near_duplicates_share_a_class(docs):
     assert kept.columns == docs.columns and kept.count() == 9
 
 
+def test_copies_that_resemble_only_their_original_share_its_class(spark):
+    base, draw = prose(20, 200), random.Random(20)
+    copies = []
+    for number in range(1000):
+        copy = base.copy()
+        for quarter in range(4):
+            copy[quarter * 50 + draw.randint(5, 44)] = f"edit{number}x{quarter}"
+        copies.append(copy)
+    rows = [base, *copies, *(prose(seed, 200) for seed in (21, 22))]
+    shingles = [{tuple(r[i : i + 5]) for i in range(196)} for r in rows]
+    known = {s: i for i, s in enumerate(set().union(*shingles))}
+    held = np.zeros((len(rows), len(known)), np.float32)
+    for row, own in enumerate(shingles):
+        held[row, [known[s] for s in own]] = 1
+    common = held @ held.T
+    alike = common / (2 * 196 - common) >= 0.8
+    expected = np.arange(len(rows))
+    while (least := np.where(alike, expected, len(rows)).min(axis=1)).tolist() != expected.tolist():
+        expected = least
+    assert alike[0].sum() == 1001 and alike[1:1001, 1:1001].mean() < 0.1
+    frame = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(frame).collect()}
+    assert [classes[i] for i in range(len(rows))] == expected.tolist()
+
+
 def test_leaks_are_found_and_clean_documents_left_alone(spark, docs, texts):
     item = " ".join(texts[10].split()[100:150])
     items = spark.createDataFrame([(1, item), (2, None), (3, "one"), (4, " ".join(prose(9, 40)))], "item_id long, text string")
