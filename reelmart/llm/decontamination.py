@@ -1,19 +1,18 @@
 """Find benchmark items inside documents, also when a copy was lightly edited.
 
-Every run of as many words as an item has is a window, and each window gets a 64-bit SimHash
-of its pairs of neighbouring words. Fingerprints are cut into four blocks of 16 bits; two fingerprints within seven
-bits agree on some block up to one bit, so looking up all blocks finds every window within
-that radius. Found windows are then compared with the item exactly, by the weighted
-similarity of their five-word shingles.
-
-Items of nearly equal length share window sizes: an item is probed by its first and its last
-words, as many as the next smaller size. Documents are scanned once for each block of items,
-so what a task holds is bounded however many items there are.
+Every run of as many words as an item has is a window, and its similarity to the item is that
+of their five-word shingles, weighted by how often each occurs. A window of similarity 0.8 holds
+at least that share of the item's shingles, so it has one of any fifth of them: the fifth that
+the fewest items share is looked up in every document. For each document and item that meet
+there, the similarity of all windows comes from one pass over the shingles they have in common,
+so no window is missed, however a copy was edited.
+
+Documents are scanned once for each block of items, so what a task holds is bounded however
+many items there are.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,123 +21,89 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.words import MULTIPLIER, Words, mix, slices, text_bytes, weighted_similarity
+from reelmart.llm.words import Words, slices, text_bytes
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 7
 ITEMS_PER_SCAN = 4096
-#: Each window size is about a quarter above the one before; counts must fit into a byte.
-WINDOW_SIZES = [5]
-while WINDOW_SIZES[-1] < 170:
-    WINDOW_SIZES.append(WINDOW_SIZES[-1] * 5 // 4)
-EVERY_EIGHTH_BIT = np.uint64(0x0101010101010101)
-TOP_BITS = EVERY_EIGHTH_BIT << np.uint64(7)
+#: Lowest bits of a shingle by which most of the others are told apart without a search.
+MARKED_BITS = np.uint64((1 << 20) - 1)
 
 
-def window_fingerprints(hashes: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
-    """For each size, the SimHash of every run of that many words, over its pairs of neighbours.
+def best_window(document: np.ndarray, shingles: np.ndarray, counts: np.ndarray) -> tuple[float, int]:
+    """The highest similarity of a window of the document to an item, and the window's first word.
 
-    Eight one-byte counters share a 64-bit integer, so eight running sums hold the count of
-    every fingerprint bit. Sums wrap, but the difference of two is exact. Adding a bias to each
-    counter puts the majority into its top bit, and the eight integers interleave to 64 bits.
+    ``document`` has the document's shingles in order, ``shingles`` the item's distinct ones in
+    ascending order and ``counts`` how often it has each. Windows may reach over either end of
+    the document; of equally similar ones the first counts.
     """
-    pairs = mix(hashes[:-1] * np.uint64(MULTIPLIER) + hashes[1:])
-    sums = np.zeros((8, len(pairs) + 1), np.uint64)
-    for row in range(8):
-        bits = (pairs >> np.uint64(row)) & EVERY_EIGHTH_BIT
-        np.cumsum(bits, out=sums[row, 1:])
-    for size in sizes:
-        count = size - 1
-        prints = np.zeros(max(0, len(pairs) + 1 - count), np.uint64)
-        if len(prints):
-            bias = np.uint64(127 - count // 2) * EVERY_EIGHTH_BIT
-            for row in range(8):
-                counters = sums[row, count:] - sums[row, :-count]
-                counters += bias
-                counters &= TOP_BITS
-                counters >>= np.uint64(row)
-                prints |= counters
-        yield prints
-
-
-def shingles_of(hashes: np.ndarray) -> np.ndarray:
-    return Words(hashes, np.array([0, len(hashes)])).shingles(SHINGLE)[0]
-
-
-class BlockIndex:
-    """Probes of one window size, by each 16-bit block of their fingerprints up to one flipped bit."""
-
-    def __init__(self, fingerprints: np.ndarray):
-        self.fingerprints = fingerprints
-        flips = np.concatenate([[0], 1 << np.arange(16)]).astype(np.uint16)
-        probes = np.repeat(np.arange(len(fingerprints)), len(flips))
-        self.tables = []
-        for block in fingerprints.view(np.uint16).reshape(-1, 4).T:
-            keys = (block[:, None] ^ flips).ravel()
-            order = np.argsort(keys, kind="stable")
-            starts = np.searchsorted(keys[order], np.arange(1 << 16 | 1))
-            self.tables.append((np.diff(starts) > 0, starts, probes[order]))
-
-    def near(self, windows: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(window, probe) for all fingerprints within the radius; a pair may come more than once."""
-        for block, (known, starts, probes) in zip(windows.view(np.uint16).reshape(-1, 4).T, self.tables):
-            at = np.flatnonzero(known[block])
-            first, counts = starts[block[at]], starts[block[at].astype(np.int64) + 1] - starts[block[at]]
-            window = np.repeat(at, counts)
-            within = np.arange(len(window)) - np.repeat(np.cumsum(counts) - counts, counts)
-            probe = probes[np.repeat(first, counts) + within]
-            close = np.bitwise_count(windows[window] ^ self.fingerprints[probe]) <= RADIUS
-            yield from zip(window[close].tolist(), probe[close].tolist())
+    size = int(counts.sum())
+    which = np.minimum(np.searchsorted(shingles, document), len(shingles) - 1)
+    at = np.flatnonzero(shingles[which] == document)
+    if len(at) < SIMILARITY * size:
+        return 0.0, 0
+    # The n-th occurrence counts in windows that begin after the one as many before it as the item has.
+    order = np.argsort(which[at], kind="stable")
+    at, which = at[order], which[at][order]
+    earlier = np.arange(len(at)) - counts[which]
+    same = (earlier >= 0) & (which[earlier] == which)
+    after = np.where(same, at[earlier] + 1, at - size + 1)
+    # Window w begins at shingle w - size + 1, so that the first holds one shingle of the document.
+    steps = np.zeros(len(document) + size, np.int64)
+    np.add.at(steps, np.maximum(after, at - size + 1) + size - 1, 1)
+    np.add.at(steps, at + size, -1)
+    common = np.cumsum(steps)[:-1]
+    begins = np.arange(len(common)) - size + 1
+    held = np.minimum(begins + size, len(document)) - np.maximum(begins, 0)
+    similarity = common / (size + held - common)
+    best = int(similarity.argmax())
+    return float(similarity[best]), max(int(begins[best]), 0)
 
 
 @dataclass
 class Items:
-    """A bounded block of benchmark items, indexed by window size."""
+    """A bounded block of benchmark items, with the shingles by which each is looked up."""
 
     ids: list
-    lengths: list[int]
-    shingles: list[np.ndarray]
-    indexes: dict[int, tuple[BlockIndex, list[tuple[int, int]]]]  # probes: (item, first word in it)
+    shingles: list[tuple[np.ndarray, np.ndarray]]  # distinct ones in ascending order, and their counts
+    telling: np.ndarray  # in ascending order, once for each item
+    telling_item: np.ndarray
+    marked: np.ndarray
 
     @classmethod
     def of(cls, ids: list, texts: list[str | None]) -> Items:
         words = Words.of(*text_bytes(pa.array(texts, pa.string())))
-        each = [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
-        probes: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for item, hashes in enumerate(each):
-            if len(hashes) >= SHINGLE:
-                size = max(s for s in WINDOW_SIZES if s <= len(hashes))
-                probes[size] += [(item, at) for at in sorted({0, len(hashes) - size})]
-        indexes = {}
-        for size, found in sorted(probes.items()):
-            prints = [next(window_fingerprints(each[item][at : at + size], [size])) for item, at in found]
-            indexes[size] = BlockIndex(np.concatenate(prints)), found
-        return cls(ids, [len(h) for h in each], [shingles_of(h) if len(h) else h for h in each], indexes)
+        hashes, first = words.shingles(SHINGLE)
+        long = np.diff(words.first) >= SHINGLE
+        each = [np.unique(hashes[a:b] if kept else hashes[:0], return_counts=True) for a, b, kept in zip(first, first[1:], long)]
+        held = np.concatenate([np.empty(0, np.uint64), *(shingles for shingles, _ in each)])
+        _, which, sharing = np.unique(held, return_inverse=True, return_counts=True)
+        sharing = np.split(sharing[which], np.cumsum([len(shingles) for shingles, _ in each]))
+        telling, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for item, ((shingles, counts), shared) in enumerate(zip(each, sharing)):
+            order = np.argsort(shared, kind="stable")
+            before = np.cumsum(counts[order]) - counts[order]
+            # Without all of these, less than the needed share is left.
+            telling.append(shingles[order][before <= (1 - SIMILARITY) * counts.sum() + 1e-6])
+            owners.append(np.full(len(telling[-1]), item))
+        keys, items = np.concatenate(telling), np.concatenate(owners)
+        order = np.argsort(keys, kind="stable")
+        marked = np.zeros(int(MARKED_BITS) + 1, bool)
+        marked[keys & MARKED_BITS] = True
+        return cls(ids, each, keys[order], items[order], marked)
 
     def matches(self, words: Words) -> Iterator[tuple[int, int, float, int]]:
         """(document, item, similarity, first word) of the best window for each document and item."""
-        best: dict[tuple[int, int], tuple[float, int]] = {}
-        seen = set()
-        for (index, probes), prints in zip(
-            self.indexes.values(), window_fingerprints(words.hashes, list(self.indexes))
-        ):
-            for window, probe in index.near(prints):
-                item, at = probes[probe]
-                start = window - at
-                document = int(np.searchsorted(words.first, window, side="right")) - 1
-                if (start, document, item) in seen:
-                    continue
-                seen.add((start, document, item))
-                low, high = int(words.first[document]), int(words.first[document + 1])
-                compared = words.hashes[max(start, low) : min(start + self.lengths[item], high)]
-                if len(compared) < SHINGLE:
-                    continue
-                score = weighted_similarity(shingles_of(compared), self.shingles[item])
-                if score >= SIMILARITY and (score, -start) > best.get((document, item), (0.0, 0)):
-                    best[document, item] = score, -start
-        for (document, item), (score, start) in best.items():
-            yield document, item, score, max(-start, int(words.first[document])) - int(words.first[document])
+        shingles, first = words.shingles(SHINGLE)
+        at = np.flatnonzero(self.marked[shingles & MARKED_BITS])
+        start, end = (np.searchsorted(self.telling, shingles[at], side=side) for side in ("left", "right"))
+        documents = np.searchsorted(first, at, side="right") - 1
+        met = {(d, a, b) for d, a, b in zip(documents.tolist(), start.tolist(), end.tolist()) if a < b}
+        for document, item in sorted({(d, item) for d, a, b in met for item in self.telling_item[a:b].tolist()}):
+            if words.first[document + 1] - words.first[document] >= SHINGLE:
+                score, begin = best_window(shingles[first[document] : first[document + 1]], *self.shingles[item])
+                if score >= SIMILARITY:
+                    yield document, item, score, begin
 
 
 def item_blocks(items: DataFrame) -> Iterator[Items]:

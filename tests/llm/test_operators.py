@@ -71,6 +71,7 @@ def test_near_duplicates_share_a_class(docs):
 
 
 def test_copies_that_resemble_only_their_original_share_its_class(spark):
+    # Made-up words, edited on purpose.
     base, draw = prose(20, 200), random.Random(20)
     copies = []
     for number in range(1000):
@@ -103,6 +104,36 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark, docs, texts):
     assert {r.doc_id for r in decontamination.clean_documents(docs, items).collect()} == set(range(10))
 
 
+def test_edited_copies_of_items_match_brute_force(spark):
+    # Made-up words, edited on purpose: scattered in odd numbers, in one run in even ones.
+    draw, items, rows = random.Random(30), [], []
+    for number in range(120):
+        item = prose(1000 + number, draw.choice([60, 80, 100, 150]))
+        item += item[:12] if number % 5 == 0 else []  # some shingles occur twice
+        copy, edits = item.copy(), len(item) // (40 if number % 2 else 15)
+        run = draw.randint(5, len(item) - edits - 5)
+        for edit in range(edits):
+            copy[draw.randrange(len(item)) if number % 2 else run + edit] = f"edit{edit}"
+        items.append(item)
+        rows.append(prose(2000 + number, draw.choice([0, 30])) + copy + prose(3000 + number, draw.choice([0, 30])))
+    expected = {}
+    for number, (item, row) in enumerate(zip(items, rows)):
+        own = Counter(tuple(item[i : i + 5]) for i in range(len(item) - 4))
+        for start in range(5 - len(item), len(row) - 4):
+            window = row[max(start, 0) : start + len(item)]
+            held = Counter(tuple(window[i : i + 5]) for i in range(len(window) - 4))
+            score = (own & held).total() / (own | held).total()
+            if score >= 0.8 and score > expected.get(number, (0, 0))[0]:
+                expected[number] = score, max(start, 0)
+    assert sum(score < 0.85 for score, _ in expected.values()) > 20
+    docs, wanted = (
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], f"{name} long, text string")
+        for name, texts in (("doc_id", rows), ("item_id", items))
+    )
+    found = decontamination.find_items(docs, wanted).collect()
+    assert {(r.doc_id, r.item_id): (r.similarity, r.first_word) for r in found} == {(n, n): best for n, best in expected.items()}
+
+
 def test_shards_are_equal_gapless_and_mixed(spark):
     rows = [(i, "t" * (i % 7), "hot" if i % 3 else f"s{i % 5}", "") for i in range(1000)]
     placed = shards.assign_shards(spark.createDataFrame(rows, DOCS), 8).toPandas()
