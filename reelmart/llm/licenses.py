@@ -1,8 +1,9 @@
 """Licence scans: which licence covers each file, by its own text or by its directory.
 
-Lines and whole texts are compared with licence templates by the cosine of their TF-IDF
-vectors. Terms are weighted by how many files hold them, counted over all files. A vector can
-only reach the threshold if it shares one of the heaviest terms of a template, so only lines
+Lines, header blocks and whole texts are compared with licence templates by the cosine of their
+TF-IDF vectors. A header block is a run of lines with words in them, or of comment lines, so a
+notice of several lines counts by itself however much code follows it. Terms are weighted by how many files hold them, counted over all files. A vector can
+only reach the threshold if it shares one of the heaviest terms of a template, so only parts
 with such a term are scored. Files without a licence of their own take that of the nearest
 directory above them that has a licence file. Everything is DataFrame expressions and joins.
 """
@@ -42,6 +43,10 @@ TEMPLATES: list[tuple[str, str]] = [
 ]
 
 SPLIT = "[^a-z0-9]+"
+#: Between two blocks: a line without words, also one that holds only comment marks.
+BETWEEN_BLOCKS = r"\n[^A-Za-z0-9\n]*\n"
+#: Neighbouring comment lines; possessive, so that long runs need no stack.
+COMMENT_LINES = r"(?m)(?:^[ \t]*(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
 
 
 def _terms(text: str) -> Counter[str]:
@@ -52,6 +57,13 @@ def _split_terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), SPLIT), lambda t: t != "")
 
 
+def _parts(text: Column) -> Column:
+    """The lines and header blocks of a text, each once."""
+    comments = F.regexp_extract_all(text, F.lit(COMMENT_LINES), F.lit(0))
+    comment_blocks = F.flatten(F.transform(comments, lambda run: F.split(run, BETWEEN_BLOCKS)))
+    return F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, BETWEEN_BLOCKS), comments, comment_blocks))
+
+
 def _template_weights(files: DataFrame) -> tuple[list[tuple[int, str, str, float]], dict[str, float], float]:
     """(number, licence, term, unit weight) of all templates, each term's weight, that of any other term."""
     vocabulary = sorted(set().union(*(_terms(text) for _, text in TEMPLATES)))
@@ -89,9 +101,9 @@ def own_licenses(files: DataFrame) -> DataFrame:
     if not rows:
         return spark.createDataFrame([], f"file {files.schema['file'].dataType.simpleString()}, license string, similarity double")
     telling = r"(?i)(^|[^a-z0-9])(" + "|".join(_telling_terms(rows)) + r")([^a-z0-9]|$)"
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(telling))
+    parts = F.filter(_parts(F.col("text")), lambda part: part.rlike(telling))
     units = files.filter(F.col("text").rlike(telling)).select(
-        "file", F.posexplode(F.concat(F.array("text"), lines)).alias("unit", "words")
+        "file", F.posexplode(F.array_union(F.array("text"), parts)).alias("unit", "words")
     )
     terms = units.select("file", "unit", F.explode(_split_terms(F.col("words"))).alias("term"))
     counts = terms.groupBy("file", "unit", "term").agg(F.count("*").alias("n"))

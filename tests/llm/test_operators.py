@@ -176,6 +176,22 @@ def test_licenses_by_text_and_directory(spark):
     assert rows == {1: ("MIT", "text"), 2: ("MIT", "directory"), 3: ("CC-BY-NC-4.0", "text"), 4: (None, None)}
 
 
+def test_licence_headers_of_several_lines_above_code(spark):
+    notice = (
+        "Copyright (c) 2020 A. Writer\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+        "of this software and associated documentation files (the \"Software\"), to deal\n"
+        "in the Software without restriction, including without limitation the rights\n"
+        "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"
+        "copies of the Software, and to permit persons to whom the Software is\n"
+        "furnished to do so, subject to the following conditions:\n"
+    )
+    code = "\n".join(f"{a} = {b}" for a, b in zip(prose(40, 3000), prose(41, 3000)))
+    commented = "".join(f"# {line}\n" for line in notice.splitlines())
+    files = [(1, "a.py", commented + code), (2, "b.c", f"/*\n{notice}*/\n{code}"), (3, "c.py", code)]
+    found = licenses.scan_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()
+    assert {r.doc_id: r.license for r in found} == {1: "MIT", 2: "MIT", 3: None}
+
+
 def test_labeller_on_held_out_pages(spark):
     pages = [labelled_page(seed) for seed in range(50_000, 50_200)]
     found = fitted().label([vectors(blocks) for _, blocks, _ in pages])
