@@ -2,9 +2,10 @@
 
 Lines, header blocks and whole texts are compared with licence templates by the cosine of their
 TF-IDF vectors. A header block is a run of lines with words in them, or of comment lines, so a
-notice of several lines counts by itself however much code follows it. Terms are weighted by how many files hold them, counted over all files. A vector can
+notice of several lines counts by itself however much code follows it; so does each sentence. Terms are weighted by how many files hold them, counted over all files. A vector can
 only reach the threshold if it shares one of the heaviest terms of a template, so only parts
-with such a term are scored. Files without a licence of their own take that of the nearest
+with such a term are scored. SPDX tags, licence titles and reserved
+rights have a fixed form and are read by patterns. Files without a licence of their own take that of the nearest
 directory above them that has a licence file. Everything is DataFrame expressions and joins.
 """
 
@@ -42,7 +43,23 @@ TEMPLATES: list[tuple[str, str]] = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 
+#: The licence of a file that reserves all rights and states no other; it is inherited like any other.
+RESERVED = "LicenseRef-All-Rights-Reserved"
+#: Statements of a fixed form, by SPDX identifier.
+_TITLE = r"(?im)^[^a-z0-9\n]*(?:the )?"
+STATEMENTS: list[tuple[str, str]] = [
+    ("Apache-2.0", _TITLE + r"apache license,?\W+version 2\.0\b"),
+    ("GPL-2.0", _TITLE + r"gnu general public license,?\W+version 2\b"),
+    ("GPL-3.0", _TITLE + r"gnu general public license,?\W+version 3\b"),
+    ("LGPL-3.0", _TITLE + r"gnu lesser general public license,?\W+version 3\b"),
+    ("MIT", _TITLE + r"mit license(?: \(mit\))?[^a-z0-9\n]*$"),
+    ("MPL-2.0", _TITLE + r"mozilla public license,?\W+version 2\.0\b"),
+    (RESERVED, r"(?i)\ball\s+rights\s+(?:are\s+)?reserved\b"),
+]
+SPDX_TAG = r"(?i)SPDX-License-Identifier:[ \t]*(\(?[\w.+-]+(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(?[\w.+-]+\)?)*\)?)"
+
 SPLIT = "[^a-z0-9]+"
+SENTENCE_END = r"(?<=[.;])"
 #: Between two blocks: a line without words, also one that holds only comment marks.
 BETWEEN_BLOCKS = r"\n[^A-Za-z0-9\n]*\n"
 #: Neighbouring comment lines; possessive, so that long runs need no stack.
@@ -58,14 +75,15 @@ def _split_terms(text: Column) -> Column:
 
 
 def _parts(text: Column) -> Column:
-    """The lines and header blocks of a text, each once."""
+    """The lines, sentences and header blocks of a text, each once."""
     comments = F.regexp_extract_all(text, F.lit(COMMENT_LINES), F.lit(0))
     comment_blocks = F.flatten(F.transform(comments, lambda run: F.split(run, BETWEEN_BLOCKS)))
-    return F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, BETWEEN_BLOCKS), comments, comment_blocks))
+    sentences = F.concat(F.split(text, SENTENCE_END + r"\s+"), F.split(text, SENTENCE_END + r"[ \t]+|\n"))
+    return F.array_distinct(F.concat(F.split(text, "\n"), sentences, F.split(text, BETWEEN_BLOCKS), comments, comment_blocks))
 
 
-def _template_weights(files: DataFrame) -> tuple[list[tuple[int, str, str, float]], dict[str, float], float]:
-    """(number, licence, term, unit weight) of all templates, each term's weight, that of any other term."""
+def _template_weights(files: DataFrame) -> tuple[list[tuple[int, str, str, float]], int]:
+    """(number, licence, term, unit weight) of all templates, and the number of files."""
     vocabulary = sorted(set().union(*(_terms(text) for _, text in TEMPLATES)))
     known = F.array(*map(F.lit, vocabulary))
     held = files.select(F.explode(F.array_intersect(_split_terms(F.col("text")), known)).alias("term"))
@@ -78,7 +96,7 @@ def _template_weights(files: DataFrame) -> tuple[list[tuple[int, str, str, float
         vector = {t: n * weight[t] for t, n in _terms(text).items()}
         norm = math.sqrt(sum(w * w for w in vector.values()))
         rows += [(number, license_id, t, w / norm) for t, w in vector.items() if norm]
-    return rows, weight, math.log(total + 2)
+    return rows, total
 
 
 def _telling_terms(rows: list[tuple[int, str, str, float]]) -> list[str]:
@@ -94,9 +112,18 @@ def _telling_terms(rows: list[tuple[int, str, str, float]]) -> list[str]:
     return sorted(needed)
 
 
+def _fixed_statements(files: DataFrame) -> DataFrame:
+    """``file``, ``license`` and ``similarity`` (1) for each statement of a fixed form."""
+    text = F.col("text")
+    tag = F.nullif(F.regexp_extract(text, SPDX_TAG, 1), F.lit(""))
+    stated = F.array(tag, *(F.when(text.rlike(pattern), F.lit(name)) for name, pattern in STATEMENTS))
+    found = files.filter(text.rlike("(?i)license|reserved")).select("file", F.explode(F.array_compact(stated)).alias("license"))
+    return found.withColumn("similarity", F.lit(1.0))
+
+
 def own_licenses(files: DataFrame) -> DataFrame:
     """``file``, ``license`` and ``similarity`` for each text (``file``, ``text``) that states one."""
-    rows, weights, other = _template_weights(files)
+    rows, total = _template_weights(files)
     spark = files.sparkSession
     if not rows:
         return spark.createDataFrame([], f"file {files.schema['file'].dataType.simpleString()}, license string, similarity double")
@@ -107,9 +134,11 @@ def own_licenses(files: DataFrame) -> DataFrame:
     )
     terms = units.select("file", "unit", F.explode(_split_terms(F.col("words"))).alias("term"))
     counts = terms.groupBy("file", "unit", "term").agg(F.count("*").alias("n"))
-    # The template terms are a fixed table.
-    idf = F.broadcast(spark.createDataFrame(list(weights.items()), "term string, weight double"))
-    vectors = counts.join(idf, "term", "left").withColumn("value", F.col("n") * F.coalesce("weight", F.lit(other)))
+    holders = files.select(F.explode(F.array_distinct(_split_terms(F.col("text")))).alias("term")).groupBy("term").agg(
+        F.count("*").alias("holders")
+    )
+    weight = F.log(F.lit(total + 2.0) / (F.col("holders") + 1))
+    vectors = counts.join(holders, "term").withColumn("value", F.col("n") * weight)
     norms = vectors.groupBy("file", "unit").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
     templates = F.broadcast(spark.createDataFrame(rows, "template int, license string, term string, share double"))
     products = vectors.join(templates, "term").groupBy("file", "unit", "template", "license").agg(
@@ -117,8 +146,10 @@ def own_licenses(files: DataFrame) -> DataFrame:
     )
     similarity = F.round(F.col("product") / F.col("norm"), 6)
     scored = products.join(norms, ["file", "unit"]).withColumn("similarity", similarity).filter(F.col("similarity") >= THRESHOLD)
-    best = F.min(F.struct((-F.col("similarity")).alias("rank"), F.col("license"))).alias("best")
-    return scored.groupBy("file").agg(best).select("file", "best.license", (-F.col("best.rank")).alias("similarity"))
+    stated = scored.select("file", "license", "similarity").unionByName(_fixed_statements(files))
+    order = F.struct((F.col("license") == RESERVED).alias("reserved"), (-F.col("similarity")).alias("rank"), F.col("license"))
+    best = stated.groupBy("file").agg(F.min(order).alias("best"))
+    return best.select("file", "best.license", (-F.col("best.rank")).alias("similarity"))
 
 
 def inherited_licenses(licensed: DataFrame) -> DataFrame:

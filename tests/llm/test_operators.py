@@ -192,6 +192,18 @@ def test_licence_headers_of_several_lines_above_code(spark):
     assert {r.doc_id: r.license for r in found} == {1: "MIT", 2: "MIT", 3: None}
 
 
+def test_short_licence_statements_and_reserved_rights(spark):
+    # Made-up notices.
+    files = [
+        (1, "a/LICENSE", "MIT License"), (2, "a/x.py", "code"), (3, "a/own/LICENSE", "Copyright 2020 A. Writer. All rights reserved."),
+        (4, "a/own/x.py", "code"), (5, "x.py", "# SPDX-License-Identifier: ISC\ncode"),
+        (6, "y.py", "Copyright 2020 Jane Doe. Released under the MIT License."), (7, "z.py", "MIT License\nAll rights reserved."),
+    ]
+    found = licenses.scan_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()
+    reserved = licenses.RESERVED
+    assert {r.doc_id: r.license for r in found} == {1: "MIT", 2: "MIT", 3: reserved, 4: reserved, 5: "ISC", 6: "MIT", 7: "MIT"}
+
+
 def test_labeller_on_held_out_pages(spark):
     pages = [labelled_page(seed) for seed in range(50_000, 50_200)]
     found = fitted().label([vectors(blocks) for _, blocks, _ in pages])
