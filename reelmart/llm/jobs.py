@@ -9,8 +9,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from reelmart.llm import bpe, decontamination, extraction, near_duplicates, quality, repeats, shards, token_counts
+from pyspark.sql import functions as F
+
+from reelmart.llm import (
+    bpe,
+    collocations,
+    decontamination,
+    extraction,
+    near_duplicates,
+    quality,
+    repeats,
+    shards,
+    token_counts,
+    whitening,
+)
 
 SHARDS = 40
 
@@ -65,3 +77,18 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """The quality measurements and verdict of every document."""
     return quality.verdicts(read(spark, base, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The four leading whitened components of every embedding.
+
+    ``deviation`` is NULL where it doesn't fit a long; ``exact_deviation`` has more digits.
+    """
+    whitened = whitening.whiten(read(spark, base, "embeddings"), "vec_id", "embedding")
+    long = F.expr("try_cast(deviation as long)")
+    return whitened.withColumn("exact_deviation", F.col("deviation")).withColumn("deviation", long)
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read(spark, base, "documents"))
