@@ -17,6 +17,7 @@ from reelmart.llm import (
     decontamination,
     extraction,
     near_duplicates,
+    personal_data,
     quality,
     repeats,
     shards,
@@ -92,3 +93,8 @@ def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return collocations.collocations(read(spark, base, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Where each document holds personal data or words that disclose it."""
+    return personal_data.personal_data_report(read(spark, base, "documents"))
