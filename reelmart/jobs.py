@@ -10,7 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans import dimensions as dims
 from reelmart.operators import sessions
-from reelmart.plans import analytics, facts, history, learning, loads, quality, refresh, reports, sentiment, similarity
+from reelmart.plans import (
+    analytics,
+    duplicates,
+    facts,
+    history,
+    learning,
+    loads,
+    profile,
+    quality,
+    refresh,
+    reports,
+    sentiment,
+    similarity,
+)
 from reelmart.session import work_location
 from reelmart.sources import csv_records
 from reelmart.plans.star import Star
@@ -507,3 +520,47 @@ def users_snapshot_merge(spark: SparkSession, base: str) -> DataFrame:
     """Type 2 merge of every user's latest state into the initial user history."""
     i = Inputs(spark, base)
     return history.users_snapshot_merge(i.users, i.user_updates)
+
+
+# ---- deliveries, versions and profiles ----------------------------------------------
+
+
+def apply_upload_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Sources updated with the uploaded files and the corrected star built from them; rows per star table."""
+    i = Inputs(spark, base)
+    names = ["ratings", "tags", "users", "movies", "occupations", "genres", "movie_genres"]
+    published = loads.apply_upload_batch(
+        spark, i.upload_lines, _tables(spark, base, names), work_location(spark, "upload-batch")
+    )
+    return refresh.row_counts(spark, {name: published[name] for name in loads.star_names()})
+
+
+def fact_ratings_user_versions(spark: SparkSession, base: str) -> DataFrame:
+    """The rating fact with each user's attributes at the time of rating, written with its user dimension."""
+    i = Inputs(spark, base)
+    published = refresh.publish_tables(
+        spark,
+        work_location(spark, "versioned-star"),
+        {
+            "dim_user_versions": lambda done: history.scd2_user_history(i.users, i.user_updates),
+            "fact_ratings": lambda done: facts.fact_ratings_user_versions(i.ratings, done["dim_user_versions"], i.occupations),
+        },
+    )
+    return published["fact_ratings"]
+
+
+def unify_duplicate_movies(spark: SparkSession, base: str) -> DataFrame:
+    """Movie ids grouped into films, with the ratings of all ids of a film pooled."""
+    i = Inputs(spark, base)
+    return duplicates.unify_duplicate_movies(i.movies, i.ratings)
+
+
+def distinctive_movie_tags(spark: SparkSession, base: str) -> DataFrame:
+    """The ten tags that best set each movie apart."""
+    return analytics.distinctive_movie_tags(Inputs(spark, base).tags)
+
+
+def staging_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, NULLs, distinct values, range and most frequent value of every staging column."""
+    names = ["age_bands", "occupations", "users", "movies", "genres", "movie_genres", "tags", "ratings"]
+    return profile.profile_tables(_tables(spark, base, names))

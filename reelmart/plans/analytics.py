@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.calendar import am_pm, to_date
+from reelmart.functions.text import folded_tag
+from reelmart.operators.joins import join_spread
 from reelmart.operators.keys import dense_rank
 from reelmart.plans.facts import genre_names_by_movie
 from reelmart.plans.reports import mean_of
@@ -330,3 +332,20 @@ def approx_distinct_users_by_month(ratings: DataFrame) -> DataFrame:
         .groupBy(F.year(ts).cast("bigint").alias("year"), F.month(ts).cast("bigint").alias("month"))
         .agg(hll_estimate("user_id").alias("active_users_estimate"))
     )
+
+
+def distinctive_movie_tags(tags: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` tags that set each movie apart: given by many of its users, and to few other movies.
+
+    The score is ``users * ln(movies with any tag / movies with this tag)``, rounded to 6 decimals.
+    Variants of a tag in case, spacing and Unicode form count as one.
+    """
+    given = tags.select("user_id", "movie_id", folded_tag("tags").alias("tag")).dropna().where("tag != ''").distinct()
+    pairs = given.groupBy("movie_id", "tag").agg(F.count(F.lit(1)).alias("user_count"))
+    of_tag = pairs.groupBy("tag").agg(F.count(F.lit(1)).alias("movie_count"))
+    tagged = pairs.agg(F.countDistinct("movie_id").alias("_movies"))  # one row
+    score = F.round(F.col("user_count") * F.log(F.col("_movies") / F.col("movie_count")), 6)
+    scored = join_spread(pairs, of_tag, "tag").join(F.broadcast(tagged)).withColumn("score", score)
+    best = Window.partitionBy("movie_id").orderBy(F.desc("score"), "tag")
+    ranked = scored.withColumn("rank", F.row_number().over(best).cast("bigint")).where(F.col("rank") <= top)
+    return ranked.select("movie_id", "rank", "tag", "user_count", "movie_count", "score")

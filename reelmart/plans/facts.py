@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.calendar import time_of_day_micros, to_date
+from reelmart.functions.calendar import age_group, time_of_day_micros, to_date
 from reelmart.operators.joins import broadcast_if_small, flag_known
+from reelmart.operators.sequences import latest_before
 
 RATING_COLUMNS = ["id", "user_id", "movie_id", "rating", "rated_at"]
 
@@ -163,3 +164,27 @@ def bridge_rating_tags(corrected_rows: DataFrame, tags: DataFrame, dim_tags: Dat
         .select(F.col("id").alias("fact_rating_id"), "dim_tags_id")
         .distinct()
     )
+
+
+def fact_ratings_user_versions(ratings: DataFrame, versions: DataFrame, occupations: DataFrame) -> DataFrame:
+    """One row per distinct rating with the attributes its user had when rating.
+
+    ``versions`` are the rows of the type 2 user history. Ratings from before a user's first
+    version, without a user or time, or of a version whose occupation is unknown are left out.
+    """
+    occ = occupations.select(F.col("id").alias("occupation_id"), F.col("name").alias("occupation"))
+    attributes = versions.select("user_id", "valid_from", "gender", "age", "occupation_id")
+    rows = ratings.select(*RATING_COLUMNS).distinct()
+    dated = latest_before(rows, attributes, "user_id", "rated_at", "valid_from", "version")
+    known = dated.withColumn("occupation_id", F.col("version.occupation_id")).join(F.broadcast(occ), "occupation_id")
+    return known.select(
+        F.col("id").alias("fact_rating_id"),
+        "rating",
+        F.col("user_id").alias("dim_user_id"),
+        F.col("movie_id").alias("dim_movie_id"),
+        "rated_at",
+        F.col("version.valid_from").alias("user_valid_from"),
+        F.col("version.gender").alias("gender"),
+        age_group(F.col("version.age")).alias("age_group"),
+        "occupation",
+    )

@@ -110,13 +110,16 @@ def invalid_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) ->
 
 
 def late_ratings(ratings: DataFrame, tolerance_seconds: int = 86_400) -> DataFrame:
-    """Ratings rated more than ``tolerance_seconds`` before the latest earlier-id rating.
+    """Ratings rated more than ``tolerance_seconds`` before the latest rating of a smaller id.
 
-    Arrival order is id order. The high-water mark of each id is the latest rating
-    time among smaller ids, computed as a range-partitioned running maximum.
+    Arrival order is id order, except for restated ids (several distinct rows), which were sent
+    again later: they can be late but set no high-water mark. The mark of each id is the latest
+    rating time among smaller ids, computed as a range-partitioned running maximum.
     """
-    rows = ratings.where(F.col("rated_at").isNotNull()).select(*RATING_COLUMNS).distinct()
-    per_id = rows.groupBy("id").agg(F.max("rated_at").alias("_id_max"))
+    distinct = ratings.select(*RATING_COLUMNS).distinct()
+    rows = distinct.where(F.col("rated_at").isNotNull())
+    own = F.when(F.count(F.lit(1)) == 1, F.max("rated_at"))
+    per_id = distinct.groupBy("id").agg(own.alias("_id_max"))
     marks = running_max_before(per_id, "id", "_id_max", "high_water")
     joined = rows.select("id", "rated_at").join(marks, "id")
     behind = epoch_micros(F.col("high_water")) - epoch_micros(F.col("rated_at"))

@@ -23,6 +23,8 @@ from __future__ import annotations
 
 import hashlib
 import time
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,6 +132,30 @@ def register_published(spark: SparkSession, output_dir: str, database: str) -> l
     return sorted(tables)
 
 
+def publish_tables(
+    spark: SparkSession, output_dir: str, tables: dict[str, Callable[[dict[str, DataFrame]], DataFrame]]
+) -> dict[str, DataFrame]:
+    """Write ``tables`` anew and publish them together as the current version of ``output_dir``.
+
+    Each table is a function of those written before it, so all of them agree. Nothing that
+    readers or the tables themselves read is overwritten: until the last table is complete, the
+    version before stays the current one.
+    """
+    run = uuid.uuid4().hex
+    written: dict[str, DataFrame] = {}
+    for name, build in tables.items():
+        target = f"{output_dir}/_runs/{run}/tables/{name}"
+        build(written).write.parquet(target)
+        written[name] = spark.read.parquet(target)
+    HadoopFiles(spark).touch(f"{output_dir}/_published/{int(time.time() * 1000):015d}-{run}")
+    return written
+
+
+def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """``table_name`` and ``row_count`` of written tables."""
+    return spark.createDataFrame([(name, df.count()) for name, df in tables.items()], "table_name string, row_count bigint")
+
+
 def full_refresh(
     spark: SparkSession,
     input_dir: str,

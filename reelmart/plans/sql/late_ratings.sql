@@ -1,6 +1,6 @@
--- Ratings more than a day older than the latest rating of any smaller id.
-WITH d AS (SELECT DISTINCT * FROM ratings WHERE rated_at IS NOT NULL),
-p AS (SELECT id, max(rated_at) AS m FROM d GROUP BY id),
+-- Ratings more than a day older than the latest rating of any smaller id that was sent only once.
+WITH d AS (SELECT DISTINCT * FROM ratings),
+p AS (SELECT id, CASE WHEN count(*) = 1 THEN max(rated_at) END AS m FROM d GROUP BY id),
 h AS (SELECT id, max(m) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water FROM p)
 SELECT d.id, d.rated_at, h.high_water,
        (epoch_us(h.high_water) - epoch_us(d.rated_at)) // 1000000 AS lateness_seconds

@@ -1,67 +1,93 @@
-"""Tolerant loads of CSV files on storage into typed staging rows.
-
-Files have one header line and optionally double-quoted fields, and bind to the
-declared columns by position. Spark's CSV reader parses them (``PERMISSIVE``, every
-field as text), records with the wrong number of fields land in a corrupt-record
-column, and the same per-field checks as the uploaded-record loads decide the rest.
-The null marker is set to a character that never occurs in text, so an unquoted
-empty field reads as NULL and a quoted ``""`` as the empty string.
-
-``multi_line`` allows quoted line breaks (free-text files such as tags); a file is
-then read by one task, so keep such files moderately sized. Without it, large files
-split across tasks.
+"""CSV files on storage: written, and loaded into typed staging rows with bad records set aside.
+
+Files have a header line and optionally double-quoted fields, and bind to the declared columns
+by position. A quoted field may hold line breaks, so where a record ends depends on every quote
+before it. Files are still read in splits: each split counts its quotes, the counts of the splits
+before it (one row per split) tell whether it begins inside a quoted field, and only the lines of
+records that span several lines are brought together. The checks are those of uploaded records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from reelmart.sources.csv_records import FileSpec, field_problem, typed_column
+from reelmart.sources.csv_records import FileSpec, checked, typed_column
 
-NULL_MARK = "\u0000"
-CORRUPT = "_corrupt_record"
 
+def write_csv_file(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as CSV files under ``path``: NULL as an unquoted empty field, ``""`` for an empty text.
 
-def read_fields(spark: SparkSession, path: str, spec: FileSpec, multi_line: bool = False) -> DataFrame:
-    """Every record of the files at ``path`` as text fields, the corrupt record and the file."""
-    schema = T.StructType(
-        [T.StructField(c.name, T.StringType()) for c in spec.columns] + [T.StructField(CORRUPT, T.StringType())]
-    )
-    raw = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("quote", '"')
+    Every part file has the header. All texts are quoted where they need it, so they are read back unchanged.
+    """
+    (
+        rows.write.option("header", True)
         .option("escape", '"')
-        .option("nullValue", NULL_MARK)
-        .option("multiLine", multi_line)
+        .option("nullValue", "")
+        .option("emptyValue", '""')
+        .option("lineSep", "\n")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
     )
-    return raw.withColumn("file_name", F.input_file_name())
 
 
-def checked_file(spark: SparkSession, path: str, spec: FileSpec, multi_line: bool = False) -> DataFrame:
-    """Records with ``reason``: NULL when accepted, otherwise the first failed check."""
-    rows = read_fields(spark, path, spec, multi_line)
-    problems = [field_problem(c, F.col(c.name)) for c in spec.columns]
-    reason = F.when(F.col(CORRUPT).isNotNull(), F.lit(f"not {spec.width} well-formed fields")).otherwise(
-        F.coalesce(*problems)
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its file, the start of its split, its place in the split and its quotes."""
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value"),
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"),
     )
-    return rows.withColumn("reason", reason)
 
 
-def load_csv_file(
-    spark: SparkSession, path: str, spec: FileSpec, multi_line: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """(typed accepted rows, rejected records with file name and reason)."""
-    checked = checked_file(spark, path, spec, multi_line)
-    accepted = checked.where(F.col("reason").isNull()).select(
-        *[typed_column(c, F.col(c.name)) for c in spec.columns]
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Lines with ``starts`` (whether a record starts there) and ``line_no``, the number of their record in the file."""
+    in_split = Window.partitionBy("file", "split").orderBy("place")
+    before = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    odd = F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2
+    # A split that begins inside a quoted field has its record starts where the others have none.
+    placed = lines.withColumn("odd", odd).withColumn("odds", F.sum("odd").over(in_split.rowsBetween(Window.unboundedPreceding, 0)))
+    placed = placed.withColumn("row", F.row_number().over(in_split))
+    splits = placed.groupBy("file", "split").agg(F.sum("quotes").alias("quotes"), F.sum("odd").alias("odds"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    begins_inside = F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1
+    splits = splits.withColumn("inside", begins_inside)
+    starts = F.when(F.col("inside"), F.col("odds")).otherwise(F.col("lines") - F.col("odds"))
+    splits = splits.withColumn("starts", starts).select(
+        "file", "split", "inside", F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("records_before")
     )
-    rejected = checked.where(F.col("reason").isNotNull()).select(
-        "file_name", *[c.name for c in spec.columns], F.col(CORRUPT).alias("record"), "reason"
+    so_far = F.when(F.col("inside"), F.col("odds")).otherwise(F.col("row") - F.col("odds"))
+    return placed.join(splits, ["file", "split"]).select(
+        "file", "split", "place", "value", "quotes",
+        ((F.col("odd") == 1) == F.col("inside")).alias("starts"),
+        (F.col("records_before") + so_far).cast("bigint").alias("line_no"),
     )
+
+
+def read_records(spark: SparkSession, path: str, file_name: str) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line`` of every CSV record of the files under ``path``.
+
+    ``line`` holds the whole record, its line breaks included. Headers have ``line_no`` 1, other
+    records their number in their own part file. A quote that is never closed takes the lines up to
+    the next quote into its record, which the checks then reject.
+    """
+    record = _numbered(_lines(spark, path))
+    is_whole = F.col("starts") & (F.col("quotes") % 2 == 0)
+    ordered = F.array_sort(F.collect_list(F.struct("split", "place", "value")))
+    spanning = record.where(~is_whole).groupBy("file", "line_no").agg(F.array_join(ordered["value"], "\n").alias("line"))
+    single = record.where(is_whole).select("line_no", F.col("value").alias("line"))
+    both = single.unionByName(spanning.select("line_no", "line"))
+    return both.select(F.lit(file_name).alias("file_name"), "line_no", "line")
+
+
+def load_csv_file(spark: SparkSession, path: str, spec: FileSpec) -> tuple[DataFrame, DataFrame]:
+    """(typed accepted rows, rejected records with file name, record and reason)."""
+    rows = checked(read_records(spark, path, spec.file_name), spec)
+    columns = [typed_column(column, F.col("_fields")[column.name]) for column in spec.columns]
+    accepted = rows.where(F.col("reason").isNull()).select(*columns)
+    rejected = rows.where(F.col("reason").isNotNull()).select("file_name", "line_no", F.col("line").alias("record"), "reason")
     return accepted, rejected

@@ -1,4 +1,4 @@
-"""CSV files on storage load like the uploaded records of the same files."""
+"""CSV files on storage: round trips, records across splits, and the checks of uploaded records."""
 
 from __future__ import annotations
 
@@ -8,34 +8,60 @@ from collections import Counter
 import pytest
 
 from reelmart import jobs
-from reelmart.sources import csv_records
-from reelmart.sources.csv_files import load_csv_file
+from reelmart.plans.csv_refresh import STAGED, refresh_from_csv
+from reelmart.plans.refresh import full_refresh, published_tables
+from reelmart.sources.csv_files import load_csv_file, read_records, write_csv_file
+from reelmart.sources.csv_records import REFERENCE_SPECS, SPECS
 from reelmart.sources.tables import read_table
 from tests.compare import norm_rows
 from tests.conftest import data_dir
 
 LOADS = {
-    "ratings.csv": (jobs.load_ratings_csv, False),
-    "tags.csv": (jobs.load_tags_csv, True),
-    "users.csv": (jobs.load_users_csv, False),
-    "movies.csv": (jobs.load_movies_csv, False),
+    "ratings.csv": jobs.load_ratings_csv,
+    "tags.csv": jobs.load_tags_csv,
+    "users.csv": jobs.load_users_csv,
+    "movies.csv": jobs.load_movies_csv,
 }
 
 
+@pytest.fixture()
+def small_splits(spark):
+    """Files are cut into splits of 200 bytes."""
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    before = [spark.conf.get(name) for name in names]
+    for name, value in zip(names, ["200b", "1b"]):
+        spark.conf.set(name, value)
+    yield
+    for name, value in zip(names, before):
+        spark.conf.set(name, value)
+
+
 @pytest.mark.parametrize("file_name", sorted(LOADS))
 def test_file_load_matches_record_load(spark, scratch, file_name):
     base = data_dir("sf0.01")
     lines = read_table(spark, base, "upload_lines").where(f"file_name = '{file_name}'").orderBy("line_no").collect()
-    # Blank lines are not records in either form; the file keeps the rest in order.
-    text = "\n".join(r.line for r in lines if r.line.strip() != "") + "\n"
     path = os.path.join(scratch, file_name)
-    with open(path, "w", encoding="utf-8") as out:
-        out.write(text)
-    job, multi_line = LOADS[file_name]
-    accepted, rejected = load_csv_file(spark, path, csv_records.SPECS[file_name], multi_line)
-    assert Counter(norm_rows(accepted.collect())) == Counter(norm_rows(job(spark, base).collect()))
-    uploaded_rejects = jobs.rejected_csv_lines(spark, base).where(f"file_name = '{file_name}'").count()
-    assert rejected.count() == uploaded_rejects
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        out.write("".join(f"{row.line}\n" for row in lines))
+    accepted, rejected = load_csv_file(spark, path, SPECS[file_name])
+    assert Counter(norm_rows(accepted.collect())) == Counter(norm_rows(LOADS[file_name](spark, base).collect()))
+    uploaded_rejects = jobs.rejected_csv_lines(spark, base).where(f"file_name = '{file_name}'")
+    assert Counter(row.record for row in rejected.collect()) == Counter(row.line for row in uploaded_rejects.collect())
+
+
+def test_records_across_splits(spark, scratch, small_splits):
+    # Made-up texts: some records span several splits, others begin or end where a split does.
+    texts = [("x" * (7 * i % 300)) + '\n,"' * (i % 5) + " \n" * (i % 3) + "\r\n" + "é" * (i % 11) for i in range(150)]
+    path = os.path.join(scratch, "tags.csv")
+    rows = [(i, text) for i, text in enumerate(texts)]
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        out.write("id,user_id,movie_id,tags,created_at\n")
+        out.writelines('%d,,,"%s",\n' % (i, text.replace('"', '""')) for i, text in rows)
+    read = read_records(spark, path, "tags.csv")
+    assert sorted(row.line_no for row in read.collect()) == list(range(1, 152))
+    assert read.select("line").rdd.getNumPartitions() > 1
+    accepted, rejected = load_csv_file(spark, path, SPECS["tags.csv"])
+    assert sorted((row.id, row.tags) for row in accepted.collect()) == rows and rejected.count() == 0
 
 
 def test_quoted_and_unquoted_empty_fields(spark, scratch):
@@ -43,6 +69,28 @@ def test_quoted_and_unquoted_empty_fields(spark, scratch):
     path = os.path.join(scratch, "users.csv")
     with open(path, "w", encoding="utf-8") as out:
         out.write('"id","age","gender","occupation_id","zip_code"\n1,,"",,"00123"\n2,3.5,F,1,1\n3,40,M,5\n')
-    accepted, rejected = load_csv_file(spark, path, csv_records.SPECS["users.csv"])
+    accepted, rejected = load_csv_file(spark, path, SPECS["users.csv"])
     assert [tuple(r) for r in accepted.collect()] == [(1, None, "", None, "00123")]
-    assert sorted(r.reason for r in rejected.collect()) == ["bad integer age", "not 5 well-formed fields"]
+    assert sorted(r.reason for r in rejected.collect()) == ["bad integer age", "expected 5 fields, got 4"]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_star_from_csv_equals_star_from_tables(spark, scratch, dataset):
+    base, specs = data_dir(dataset), SPECS | REFERENCE_SPECS
+    kept = os.path.join(scratch, "kept")  # the tables without texts that are too long
+    for name, table in STAGED.items():
+        rows = read_table(spark, base, table)
+        write_csv_file(rows, f"{scratch}/csv/{name}.csv")
+        limits = [f"coalesce(char_length({c.name}), 0) <= {c.max_length}" for c in specs[f"{name}.csv"].columns if c.max_length]
+        rows.where(" and ".join(limits) or "true").write.parquet(f"{kept}/{table}.parquet")
+    report = {(row.kind, row.name): row for row in refresh_from_csv(spark, f"{scratch}/csv", f"{scratch}/star").collect()}
+    for name, table in STAGED.items():
+        row = report["file", name]
+        assert row.row_count == spark.read.parquet(f"{kept}/{table}.parquet").count()
+        assert row.row_count + row.rejected_count == read_table(spark, base, table).count()
+    full_refresh(spark, kept, f"{scratch}/expected")
+    expected = published_tables(spark, f"{scratch}/expected")
+    found = published_tables(spark, f"{scratch}/star")
+    assert set(found) == set(expected) == {name for kind, name in report if kind == "table"}
+    for name, table in expected.items():
+        assert Counter(norm_rows(found[name].collect())) == Counter(norm_rows(table.collect())), name
