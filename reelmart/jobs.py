@@ -29,6 +29,7 @@ from reelmart.sources import csv_records
 from reelmart.plans.star import Star
 from reelmart.sources.tables import Inputs, stream_path
 from reelmart.streaming import ratings as stream
+from reelmart.streaming.star import StreamedStar, publish_first, run_star_update
 
 
 def _star(spark: SparkSession, base: str, mode: str = "as_written") -> Star:
@@ -480,6 +481,15 @@ def stream_fact_append(spark: SparkSession, base: str) -> DataFrame:
     return stream.current_fact(spark, paths)
 
 
+def stream_star_update(spark: SparkSession, base: str) -> DataFrame:
+    """The star of the time before 2020, kept current by streams of all later ratings and tags: ratings with their tags."""
+    i = Inputs(spark, base)
+    star = StreamedStar(spark, work_location(spark, "streamed-star"), _star(spark, base).dim_users)
+    publish_first(star, i.ratings, i.tags, history.TYPE0_CUTOFF)
+    run_star_update(star, stream_path(base, "ratings"), stream_path(base, "tags"), history.TYPE0_CUTOFF)
+    return star.tagged_ratings()
+
+
 # ---- models -------------------------------------------------------------------------
 
 

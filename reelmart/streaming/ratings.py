@@ -323,19 +323,16 @@ def run_fact_append(
     times = BatchLog(paths.sink("dim_time"), TIME_KEYS)
     fact = BatchLog(paths.sink("fact_ratings"), FACT)
 
-    def members(log: BatchLog, batch_id: int) -> DataFrame:
-        return log.read(spark).where(F.col("batch_id") < batch_id).drop("batch_id")
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept = batch.join(known, "user_id", "left_semi").persist()
         keyed = kept.withColumn("_date", to_date(F.col("rated_at"))).withColumn(
             "_tod", time_of_day_micros(F.col("rated_at"))
         )
-        old_dates = members(dates, batch_id)
+        old_dates = dates.until(spark, batch_id - 1)
         all_dates = append_members(old_dates, keyed.select(F.col("_date").alias("timestamp")), "timestamp",
                                    "dim_date_id", small=True)
         dates.write(all_dates.join(old_dates, "dim_date_id", "left_anti"), batch_id)
-        old_times = members(times, batch_id)
+        old_times = times.until(spark, batch_id - 1)
         all_times = append_members(old_times, keyed.select(F.col("_tod").alias("timestamp")), "timestamp",
                                    "dim_time_id", small=False)
         times.write(all_times.join(old_times, "dim_time_id", "left_anti"), batch_id)
