@@ -17,18 +17,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.llm.words import MULTIPLIER, mix, text_bytes
+from reelmart.llm.words import BYTE_VALUES, INVERSE, MULTIPLIER, mix, powers, text_bytes
 from reelmart.session import work_location
 
 NO_LANGUAGE = "und"
-SAMPLE_SHARE = 0.2
-SLICE = 1 << 23
+SAMPLE_SHARE = 0.1
+#: Times that the sample must show a word or pair. Any value gives the same result; this one counts few rare triples.
+SAMPLE_MINIMUM = 2
+SLICE = 1 << 20
 #: 2**22 bits a table; once they are all set, every phrase is counted.
 TABLE_WORDS = 1 << 16
 
@@ -64,9 +65,18 @@ def _has(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[row] >> bit & np.uint64(1)).astype(bool)
 
 
-def _hash_words(words: np.ndarray, languages: np.ndarray) -> np.ndarray:
-    of = pd.util.hash_array
-    return mix(of(words, categorize=False) ^ mix(of(languages, categorize=False)))
+def _hash_texts(texts: pa.Array) -> np.ndarray:
+    """A polynomial hash of the bytes of each text."""
+    data, offsets = text_bytes(texts)
+    data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
+    summed = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[data] * powers(MULTIPLIER, len(data)), out=summed[1:])
+    return mix((summed[offsets[1:]] - summed[offsets[:-1]]) * powers(INVERSE, len(data) + 1)[offsets[:-1]])
+
+
+def _hash_words(words: pa.Array, languages: pa.Array) -> np.ndarray:
+    coded = languages.dictionary_encode()
+    return mix(_hash_texts(words) ^ mix(_hash_texts(coded.dictionary))[coded.indices.to_numpy()])
 
 
 def _hash_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -106,7 +116,7 @@ class _Slice:
         distinct, self.word, self.count = np.unique(key, return_inverse=True, return_counts=True)
         self.text = coded.dictionary.take(pa.array(distinct // len(names)))
         self.language = names[distinct % len(names)]
-        self.hash = _hash_words(self.text.to_numpy(zero_copy_only=False), self.language)
+        self.hash = _hash_words(self.text, pa.array(self.language, pa.string()))
         piece = np.cumsum(ENDS_PIECE[data])[starts] + document
         self.joined = piece[1:] == piece[:-1]
 
@@ -132,10 +142,10 @@ class _Slice:
     def phrases(self, known: Known, counted: list[Known]) -> Iterator[pa.RecordBatch]:
         """Counts of the phrases that ``known`` opens up and none of ``counted`` did."""
         if not counted:
-            everything = np.arange(len(self.text))
-            yield self._batch(self.text, everything, 1, self.count)
-            empty = pa.array([""] * len(self.text))
-            yield self._batch(empty, everything, 0, self.count)
+            yield self._batch(self.text, np.arange(len(self.text)), 1, self.count)
+            _, at, language = np.unique(self.language, return_index=True, return_inverse=True)
+            words = np.bincount(language, weights=self.count)
+            yield self._batch(pa.array([""] * len(at)), at, 0, words)
         pairs, triples = self._opened(known)
         for earlier in counted:
             old_pairs, old_triples = self._opened(earlier)
@@ -162,13 +172,14 @@ def _count(docs: DataFrame, known: Known, counted: list[Known]) -> DataFrame:
     tables = docs.sparkSession.sparkContext.broadcast((known, counted))  # a few tables of fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.set_memory_pool(pa.system_memory_pool())  # gives freed memory back at once
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
-            data, offsets = LOWER[data[offsets[0] : offsets[-1]]], offsets - offsets[0]
+            data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
             coded = batch.column("lang").dictionary_encode()
             languages, names = coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False)
             for first, last in _cuts(data, offsets):
-                part = _Slice(data[first:last], np.clip(offsets, first, last) - first, languages, names)
+                part = _Slice(LOWER[data[first:last]], np.clip(offsets, first, last) - first, languages, names)
                 if len(part.word):
                     yield from part.phrases(*tables.value)
 
@@ -181,13 +192,13 @@ def _known(frequent: DataFrame) -> Known:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            phrases = batch.to_pandas()
-            if phrases.empty:
+            if not len(batch):
                 continue
-            parts = phrases["phrase"].str.split(" ", n=1, expand=True).reindex(columns=[0, 1]).fillna("")
-            language, size = phrases["lang"].to_numpy(object), phrases["size"].to_numpy()
-            hashes = _hash_words(parts[0].to_numpy(object), language)
-            second = _hash_words(parts[1].to_numpy(object), language)
+            parts = pc.split_pattern(batch.column("phrase"), " ")
+            language, size = batch.column("lang"), batch.column("size").to_numpy()
+            hashes = _hash_words(pc.list_element(parts, 0), language)
+            last = pc.list_flatten(parts).take(pa.array(np.cumsum(size) - 1))
+            second = _hash_words(last, language)
             row, bit = _place(np.where(size == 1, hashes, _hash_pairs(hashes, second)))
             bits = (np.uint64(1) << bit).view(np.int64)
             columns = [pa.array(size), pa.array(row.astype(np.int32)), pa.array(bits)]
@@ -210,7 +221,7 @@ def frequent_phrases(docs: DataFrame, minimum: int = 10) -> DataFrame:
     """
     spark = docs.sparkSession
     sample = _count(docs.sample(SAMPLE_SHARE, seed=13), Known.all_words(), [])
-    known = _known(sample.where(F.col("n") >= max(1, round(SAMPLE_SHARE * minimum))))
+    known = _known(sample.where(F.col("n") >= SAMPLE_MINIMUM))
     counted: list[Known] = []
     folders: list[str] = []
     while True:
