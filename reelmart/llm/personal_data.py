@@ -105,6 +105,13 @@ def base_values(documents: DataFrame) -> DataFrame:
     return found.where(valid)
 
 
+def _disclosure() -> Column:
+    """The share of a value's information that a word next to it tells; NULL where every document has the value."""
+    information = F.log(F.col("total") / F.col("of_value"))
+    told = F.log(F.col("total") * F.col("together") / (F.col("of_word") * F.col("of_value")))
+    return F.when(information > 0, told / information)
+
+
 def disclosing_words(documents: DataFrame, values: DataFrame) -> DataFrame:
     """Words that tell at least ``GENERALISE`` of the information in some value: ``word``, ``disclosure``, ``action``.
 
@@ -116,15 +123,15 @@ def disclosing_words(documents: DataFrame, values: DataFrame) -> DataFrame:
     nearby = values.select(*DOCUMENT, "kind", "value", words.alias("word")).where(F.length("word") > 2).distinct()
     pairs = nearby.groupBy("kind", "value", "word").agg(F.count("*").alias("together")).where(F.col("together") >= SUPPORT)
     of_value = values.select(*DOCUMENT, "kind", "value").distinct().groupBy("kind", "value").agg(F.count("*").alias("of_value"))
+    # A word occurs at least as often as it stands near values, which rules common words out early.
+    near_any = nearby.select(*DOCUMENT, "word").distinct().groupBy("word").agg(F.count("*").alias("of_word"))
+    total = F.broadcast(documents.agg(F.count("*").alias("total")))  # one row
+    possible = pairs.join(of_value, ["kind", "value"]).join(near_any, "word").join(total)
     location = work_location(documents.sparkSession, "words-near-values")
-    pairs.join(of_value, ["kind", "value"]).write.parquet(location)
+    possible.where(_disclosure() >= GENERALISE).drop("of_word").write.parquet(location)
     pairs = documents.sparkSession.read.parquet(location)
-    used = _maybe_in(_words(documents), "word", pairs).groupBy("word").agg(F.count("*").alias("of_word"))
-    total = F.broadcast(documents.agg(F.count("*").alias("total")))  # one row
-    information = F.log(F.col("total") / F.col("of_value"))
-    told = F.log(F.col("total") * F.col("together") / (F.col("of_word") * F.col("of_value")))
-    share = F.when(information > 0, told / information)
-    strongest = pairs.join(used, "word").join(total).groupBy("word").agg(F.max(share).alias("disclosure"))
+    of_word = _maybe_in(_words(documents), "word", pairs).groupBy("word").agg(F.count("*").alias("of_word"))
+    strongest = pairs.join(of_word, "word").groupBy("word").agg(F.max(_disclosure()).alias("disclosure"))
     action = F.when(F.col("disclosure") >= REMOVE, "removed").otherwise("generalised")
     return strongest.where(F.col("disclosure") >= GENERALISE).withColumn("action", action)
 
