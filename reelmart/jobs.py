@@ -21,6 +21,7 @@ from reelmart.plans import (
     quality,
     refresh,
     reports,
+    segments,
     sentiment,
     similarity,
 )
@@ -570,6 +571,12 @@ def distinctive_movie_tags(spark: SparkSession, base: str) -> DataFrame:
     return analytics.distinctive_movie_tags(Inputs(spark, base).tags)
 
 
+def user_taste_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Users in eight segments of similar genre taste."""
+    i = Inputs(spark, base)
+    return segments.taste_segments(i.ratings, i.movie_genres, i.genres)
+
+
 def staging_profile(spark: SparkSession, base: str) -> DataFrame:
     """Rows, NULLs, distinct values, range and most frequent value of every staging column."""
     names = ["age_bands", "occupations", "users", "movies", "genres", "movie_genres", "tags", "ratings"]
