@@ -343,9 +343,9 @@ def distinctive_movie_tags(tags: DataFrame, top: int = 10) -> DataFrame:
     given = tags.select("user_id", "movie_id", folded_tag("tags").alias("tag")).dropna().where("tag != ''").distinct()
     pairs = given.groupBy("movie_id", "tag").agg(F.count(F.lit(1)).alias("user_count"))
     of_tag = pairs.groupBy("tag").agg(F.count(F.lit(1)).alias("movie_count"))
-    tagged = pairs.agg(F.countDistinct("movie_id").alias("_movies"))  # one row
-    score = F.round(F.col("user_count") * F.log(F.col("_movies") / F.col("movie_count")), 6)
-    scored = join_spread(pairs, of_tag, "tag").join(F.broadcast(tagged)).withColumn("score", score)
+    tagged_movies = pairs.agg(F.countDistinct("movie_id")).scalar()
+    score = F.round(F.col("user_count") * F.log(tagged_movies / F.col("movie_count")), 6)
+    scored = join_spread(pairs, of_tag, "tag").withColumn("score", score)
     best = Window.partitionBy("movie_id").orderBy(F.desc("score"), "tag")
     ranked = scored.withColumn("rank", F.row_number().over(best).cast("bigint")).where(F.col("rank") <= top)
     return ranked.select("movie_id", "rank", "tag", "user_count", "movie_count", "score")
