@@ -7,16 +7,15 @@ Two texts keep the same dart with a probability equal to their weighted similari
 costs about as many darts as coordinates (times a logarithm) plus one look at each shingle,
 instead of one look at each shingle per coordinate.
 
-Texts that agree on a whole band of coordinates meet in a bucket. There each text is first
-compared with the bucket's smallest and largest member (keys are hashes, so these are two random
-members), which settles most buckets at two comparisons per text. Buckets over two neighbouring
-bands do the same for texts that meet mostly unlike ones in the first kind; they are formed only
-where a text shares both bands with others.
-
-Buckets whose texts are then still in different classes go on: their texts are compared with
-the members of other classes that agree with them on the most coordinates, then with more and
-more of them, until no pair is left that could be similar. All comparisons are exact; linked
-texts form classes by connected components.
+Texts that agree on a whole band of coordinates meet in a bucket, and texts linked by chains of
+buckets form a group. Each grouped text is sent once, to the task of its group, which compares the
+texts exactly through an index of their shingles and puts out only links that join two classes:
+fewer links than texts, however many pairs are alike. Classes are the connected components of
+these links.
+
+A group too large for one task is cut into parts. A few of its texts visit all parts, which joins
+most of a true class. Then the texts of each of its buckets meet, where only those outside the
+bucket's largest class visit the other parts, so that no pair that shares a bucket is left out.
 """
 
 from __future__ import annotations
@@ -28,8 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.llm.words import MULTIPLIER, Words, mix, slices, text_bytes
 from reelmart.operators.components import connected_components
-from reelmart.llm.words import MULTIPLIER, Words, mix, slices, text_bytes, weighted_similarity
+from reelmart.operators.joins import SPREAD, join_spread
 from reelmart.session import checkpoint_dir
 
 SIMILARITY = 0.8
@@ -39,16 +39,12 @@ BANDS, ROWS = 24, 4
 COORDINATES = BANDS * ROWS
 #: Darts expected per text; all coordinates are then hit for 98 texts of 100, the rest throw again.
 DARTS = COORDINATES * (np.log(COORDINATES) + 4)
-#: Texts compared with one bucket head in one task.
-COMPARED_TOGETHER = 512
-#: Two texts of similarity 0.8 agree on fewer coordinates once in three million pairs.
-LEAST_AGREEING = 56
-#: Members of a bucket whose signatures meet in one task; a larger bucket is cut into parts that meet pairwise.
-MET_TOGETHER = 2048
-#: Texts that a text is compared with in the first turn, and how many times more in each further one.
-CLOSEST, MORE = 4, 8
-#: Up to so many text keys are sent to every task, so that only their texts are shuffled.
-KEYS_SENT = 1_000_000
+#: Bytes of text that one task compares with each other, and what a text counts beside its own bytes.
+PART_BYTES, TEXT_BYTES = 8 << 20, 256
+#: Texts of a group in parts that visit every part, about.
+VISITORS = 16
+#: Texts of a part that are compared with all others before those of the largest class are skipped.
+PROBES = 8
 
 RANK_BITS = np.uint64(46)
 UNHIT = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -111,196 +107,161 @@ def _keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, offsets = text_bytes(batch.column(2))
         for first, last in slices(offsets):
             shingles, starts = Words.of(data, offsets[first : last + 1]).shingles(SHINGLE)
-            signature = signatures(shingles, starts)
-            keys = bucket_keys(signature)
+            keys = bucket_keys(signatures(shingles, starts))
             filled = np.diff(starts) > 0
             ends = np.concatenate([[0], np.cumsum(filled * keys.shape[1])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].ravel()))
-            sketches = pa.array([row.tobytes() for row in signature.astype(np.uint8)], pa.binary())
+            sizes = pa.array(np.diff(offsets[first : last + 1]) + TEXT_BYTES)
             kept = [column.slice(first, last - first) for column in batch.columns[:2]]
-            yield pa.RecordBatch.from_arrays([*kept, lists, sketches], ["doc_id", "text_key", "buckets", "sketch"])
+            yield pa.RecordBatch.from_arrays([*kept, lists, sizes], ["doc_id", "text_key", "buckets", "size"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (head, part, is_member, text_key, text), heads before their members: the links found."""
-    head = np.empty(0, np.uint64)
+def joining_links(units: np.ndarray, first: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of similar texts that join all texts linked by similarity, fewer than there are texts.
+
+    Text i has the weight units ``units[first[i]:first[i + 1]]``, at least one. Every pair of
+    texts that end up in different classes has been compared.
+    """
+    sizes = np.diff(first)
+    _, unit, holding = np.unique(units, return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(unit, kind="stable")]
+    begins = np.cumsum(holding) - holding
+    # The text whose units most others hold comes first: it is the likely original of many copies.
+    common_first = np.argsort(-np.add.reduceat(holding[unit], first[:-1]) / sizes, kind="stable")
+    classes, largest, links = np.arange(len(sizes)), -1, []
+    for turn, text in enumerate(common_first.tolist()):
+        if turn == PROBES:
+            largest = int(np.bincount(classes).argmax())
+        if classes[text] == largest:
+            continue  # texts outside this class look for their links to it themselves
+        own = unit[first[text] : first[text + 1]]
+        which, step = _repeated(holding[own])
+        common = np.bincount(holders[begins[own][which] + step], minlength=len(sizes))
+        alike = np.flatnonzero(common / (sizes[text] + sizes - common) >= SIMILARITY)
+        joined, member = np.unique(classes[alike], return_index=True)
+        if len(joined) > 1:
+            links += [(text, other) for other in alike[member[joined != classes[text]]].tolist()]
+            classes[np.isin(classes, joined)] = largest if largest in joined else joined[0]
+    return links
+
+
+def _links_in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (cell, text_key, text) in order of cells: the links that join the texts of each cell."""
+    cell, keys, held = None, [], []
+
+    def links() -> pa.RecordBatch:
+        first = np.cumsum([0, *map(len, held)])
+        pairs = joining_links(np.concatenate(held), first) if len(held) > 1 else []
+        ends = [pa.array([keys[pair[end]] for pair in pairs], pa.int64()) for end in (0, 1)]
+        return pa.RecordBatch.from_arrays(ends, ["node", "other"])
+
     for batch in batches:
-        heads, members, links = batch.column(0).to_pylist(), batch.column(2).to_pylist(), []
-        data, offsets = text_bytes(batch.column(4))
-        for first, last in slices(offsets):
-            shingles, starts = Words.of(data, offsets[first : last + 1]).shingles(SHINGLE)
-            for row in range(first, last):
-                own = shingles[starts[row - first] : starts[row - first + 1]]
-                if not members[row]:
-                    head = own
-                elif weighted_similarity(head, own) >= SIMILARITY:
-                    links.append(row)
-        rows = pa.array(links, pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(rows), batch.column(3).take(rows)], ["node", "other"]
-        )
+        cells, text_keys = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+        data, offsets = text_bytes(batch.column(2))
+        for begin, end in slices(offsets):
+            shingles, starts = Words.of(data, offsets[begin : end + 1]).shingles(SHINGLE)
+            units, texts = weight_units(shingles, np.repeat(np.arange(end - begin), np.diff(starts)))
+            units = units[np.argsort(texts, kind="stable")]
+            for row in range(begin, end):
+                if cells[row] != cell:
+                    if len(keys) > 1:
+                        yield links()
+                    cell, keys, held = cells[row], [], []
+                keys.append(text_keys[row])
+                held.append(units[starts[row - begin] : starts[row - begin + 1]].copy())
+    if len(keys) > 1:
+        yield links()
+
+
+def _links(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``node``, ``other`` between the texts placed in one ``cell`` (``cell``, ``text_key``, ``first_id``)."""
+    source = texts.select(F.col("text_key").alias("key"), "doc_id", "text")
+    same = (F.col("text_key") == F.col("key")) & F.col("first_id").eqNullSafe(F.col("doc_id"))
+    compared = placed.join(source, same).select("cell", "text_key", "text")
+    ordered = compared.repartition("cell").sortWithinPartitions("cell")
+    return ordered.mapInArrow(_links_in_cells, "node bigint, other bigint")
 
 
-def _heads(members: DataFrame) -> DataFrame:
-    """The smallest and the largest text key of every ``bucket`` with two texts or more."""
-    ends = F.array(F.min("text_key"), F.max("text_key"))
-    return members.groupBy("bucket").agg(ends.alias("heads")).filter("heads[0] < heads[1]")
+def _with_roots(components: DataFrame) -> DataFrame:
+    """``text_key`` and ``component`` of all texts of the components, their smallest ones included."""
+    roots = components.select(F.col("component").alias("text_key"), "component").distinct()
+    return components.select(F.col("node").alias("text_key"), "component").unionByName(roots)
 
 
-def _joint_buckets(shared: DataFrame) -> DataFrame:
-    """``text_key`` and ``bucket`` for each two neighbouring bands that a text shares with others.
+def _groups(distinct: DataFrame) -> DataFrame:
+    """The texts that share a bucket with others, with their ``component`` and the ``parts`` it is cut into."""
+    members = distinct.select("text_key", F.explode("buckets").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.min("text_key").alias("other"), F.max("text_key").alias("most"))
+    met = join_spread(members, shared.filter("other < most").drop("most"), "bucket")
+    groups = _with_roots(connected_components(met.select(F.col("text_key").alias("node"), "other")))
+    grouped = distinct.join(groups, "text_key")
+    parts = F.ceil(F.sum("size") / PART_BYTES).alias("parts")
+    return join_spread(grouped, grouped.groupBy("component").agg(parts, F.count("*").alias("texts")), "component")
 
-    Texts that agree on both bands agree on each, so bands that no other text has are left out.
-    """
-    band = F.collect_set("bucket").alias("bands")
-    following = f"filter(bands, b -> b & 31 = ((a & 31) + 1) % {BANDS})"
-    joint = F.expr(f"flatten(transform(bands, a -> transform({following}, b -> xxhash64(a, b))))")
-    return shared.groupBy("text_key").agg(band).select("text_key", F.explode(joint).alias("bucket"))
 
+def _numbers(count: str) -> str:
+    return f"explode(sequence(0L, {count} - 1))"
 
-def _links_to_heads(distinct: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links ``node``, ``other`` between the heads of buckets and their members.
 
-    ``distinct`` has each ``text_key`` once with its ``buckets`` and ``first_id``, the document
-    of ``texts`` (``doc_id``, ``text_key``, ``text``) that its text is read from.
-    """
-    members = distinct.select("text_key", F.explode("buckets").alias("bucket"))
-    heads = _heads(members)
-    shared = members.join(heads, "bucket")
-    joint = _joint_buckets(shared)
-    joint_heads = _heads(joint)
-    met = shared.unionByName(joint.join(joint_heads, "bucket")).select("text_key", F.explode("heads").alias("head"))
-    # The two ends of a bucket meet once, under the smaller.
-    ends = heads.unionByName(joint_heads).select(F.col("heads")[1].alias("head"), F.col("heads")[0].alias("text_key"))
-    pairs = met.filter("head != text_key").distinct().join(ends.distinct(), ["head", "text_key"], "left_anti")
-    return _similar(pairs, distinct, texts)
-
-
-def _similar(pairs: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links ``node``, ``other`` for those of the ``pairs`` (``head``, ``text_key``) that are 0.8 similar or more."""
-    # A head with many members is compared in several tasks, each with its own copy of the head.
-    parts = pairs.groupBy("head").agg(F.ceil(F.count("*") / COMPARED_TOGETHER).alias("parts"))
-    dealt = pairs.join(parts, "head").select(
-        "head", F.pmod(F.xxhash64("text_key"), "parts").alias("part"), F.lit(True).alias("is_member"), "text_key"
-    )
-    own = dealt.select("head", "part", F.lit(False).alias("is_member"), F.col("head").alias("text_key")).distinct()
-    roles = dealt.unionByName(own).join(distinct.select("text_key", "first_id"), "text_key")
-    # The only shuffle of texts, and only those compared go on from it.
-    source = texts.select(F.col("text_key").alias("key"), "doc_id", "text")
-    same = (F.col("text_key") == F.col("key")) & F.col("first_id").eqNullSafe(F.col("doc_id"))
-    compared = roles.join(source, same).select("head", "part", "is_member", "text_key", "text")
-    ordered = compared.repartition("head", "part").sortWithinPartitions("head", "part", "is_member")
-    return ordered.mapInArrow(_compare, "node bigint, other bigint")
+def _in_groups(groups: DataFrame) -> DataFrame:
+    """Every text in its part of its group; about ``VISITORS`` texts of a group in parts are in all of them."""
+    visits = f"parts > 1 and pmod(xxhash64(text_key, 1), greatest(texts div {VISITORS}, 1)) = 0"
+    own = "array(pmod(xxhash64(text_key), parts))"
+    part = F.expr(f"explode(if({visits}, sequence(0L, parts - 1), {own}))").alias("part")
+    placed = groups.select("component", "text_key", "first_id", part)
+    return placed.select(F.xxhash64("component", "part").alias("cell"), "text_key", "first_id")
 
 
-def _closest(keys: np.ndarray, classes: np.ndarray, sketches: np.ndarray, limit: int) -> Iterator[tuple[int, int | None]]:
-    """Pairs of members of different classes that may be similar, at most ``limit`` for each member.
+def _in_buckets(large: DataFrame, components: DataFrame) -> DataFrame:
+    """The texts of ``large`` groups in the buckets that still hold several classes.
 
-    A member that has more comes once more, with None. Every pair has a member outside the
-    largest class, so only those look for others.
+    A bucket is cut into parts. Its texts outside its largest class, in turn cut into crowds,
+    visit all parts, so that each pair of different classes meets.
     """
-    names, which, sizes = np.unique(classes, return_inverse=True, return_counts=True)
-    for row in np.flatnonzero(which != sizes.argmax()) if len(names) > 1 else ():
-        agreeing = np.count_nonzero(sketches == sketches[row], axis=1)
-        near = np.flatnonzero((agreeing >= LEAST_AGREEING) & (which != which[row]))
-        key = int(keys[row])
-        if len(near) > limit:
-            near = near[np.argpartition(-agreeing[near], limit)[:limit]]
-            yield key, None
-        for other in keys[near].tolist():
-            yield min(key, other), max(key, other)
-
-
-def _closest_in_cells(limit: int):
-    """For rows (cell, text_key, class, sketch) in order of cells: the pairs ``head``, ``text_key`` of each cell."""
-
-    def pairs_of(columns: list[np.ndarray]) -> pa.RecordBatch:
-        bounds = np.flatnonzero(np.diff(columns[0])) + 1
-        cells = zip([0, *bounds], [*bounds, len(columns[0])])
-        pairs = {pair for a, b in cells for pair in _closest(*(c[a:b] for c in columns[1:]), limit)}
-        heads, others = zip(*pairs) if pairs else ((), ())
-        return pa.RecordBatch.from_arrays([pa.array(heads, pa.int64()), pa.array(others, pa.int64())], ["head", "text_key"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = [*(np.empty(0, np.int64) for _ in range(3)), np.empty((0, COORDINATES), np.uint8)]
-        for batch in batches:
-            sketches = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, COORDINATES)
-            new = [*(batch.column(i).to_numpy() for i in range(3)), sketches]
-            rest = [np.concatenate(pair) for pair in zip(rest, new)]
-            if len(rest[0]):
-                last = int(np.searchsorted(rest[0], rest[0][-1]))  # this cell may go on in the next batch
-                if last:
-                    yield pairs_of([column[:last] for column in rest])
-                    rest = [column[last:] for column in rest]
-        if len(rest[0]):
-            yield pairs_of(rest)
-
-    return run
-
-
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The rows of ``members`` (``text_key``, ``bucket``) in buckets of several classes, with ``class`` and ``parts``."""
-    name = F.coalesce("component", "text_key").alias("class")
-    classed = members.join(components, F.col("text_key") == F.col("node"), "left").select("text_key", "bucket", name)
+    known = components.select(F.col("node").alias("text_key"), F.col("component").alias("linked"))
+    members = large.join(known, "text_key", "left").select(
+        "text_key", "first_id", "size", F.coalesce("linked", "text_key").alias("class"), F.explode("buckets").alias("bucket")
+    )
+    sizes = members.groupBy("bucket", "class").agg(F.sum("size").alias("size"))
     several = (
-        classed.groupBy("bucket")
-        .agg(F.min("class").alias("least"), F.max("class").alias("most"), F.count("*").alias("members"))
-        .filter("least < most")
-        .select("bucket", F.ceil(F.col("members") / MET_TOGETHER).alias("parts"))
+        sizes.groupBy("bucket")
+        .agg(F.max(F.struct("size", "class")).alias("largest"), F.sum("size").alias("all"), F.count("*").alias("classes"))
+        .filter("classes > 1")
+        .selectExpr(
+            "bucket", "largest.class as largest", f"ceil(all / {PART_BYTES}) as parts",
+            f"ceil((all - largest.size) / {PART_BYTES}) as crowds",
+        )
     )
-    return classed.join(several, "bucket")
-
-
-def _in_cells(unsettled: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Each member with its sketch, once for every part of its bucket that its own part meets."""
-    part = F.pmod(F.xxhash64("text_key"), "parts")
-    met = unsettled.withColumn("part", part).withColumn("met", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
-    cell = F.xxhash64("bucket", F.least("part", "met"), F.greatest("part", "met")).alias("cell")
-    placed = met.select(cell, "text_key", "class").join(distinct.select("text_key", "sketch"), "text_key")
-    return placed.select("cell", "text_key", "class", "sketch").repartition("cell").sortWithinPartitions("cell")
+    dealt = join_spread(members, several, "bucket").withColumn("own", F.expr("pmod(xxhash64(text_key), parts)"))
+    stays = dealt.select("*", F.col("own").alias("part"), F.expr(_numbers("crowds")).alias("crowd"))
+    visits = dealt.filter("class != largest").select(
+        "*", F.expr(_numbers("parts")).alias("part"), F.expr("pmod(xxhash64(text_key, 1), crowds)").alias("crowd")
+    )
+    placed = stays.unionByName(visits.filter("part != own"))
+    return placed.select(F.xxhash64("bucket", "part", "crowd").alias("cell"), "text_key", "first_id")
 
 
 def similar_components(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the texts linked by chains of similarity 0.8 or more.
 
-    ``distinct`` and ``texts`` are those of the links to heads; ``distinct`` also has the
-    ``sketch`` of each text, one byte of every coordinate of its signature.
+    ``distinct`` has each ``text_key`` once with its ``buckets``, its ``size`` and ``first_id``, the
+    document of ``texts`` (``doc_id``, ``text_key``, ``text``) that its text is read from.
     """
-    components = connected_components(_links_to_heads(distinct, texts))
-    members = distinct.select("text_key", F.explode("buckets").alias("bucket"))
-    compared, limit, more = None, CLOSEST, True
-    while more:
-        unsettled = _unsettled(members, components).checkpoint()
-        found = _in_cells(unsettled, distinct).mapInArrow(_closest_in_cells(limit), "head bigint, text_key bigint")
-        found = found.distinct().checkpoint()
-        more = not found.filter("text_key is null").isEmpty()
-        pairs = found.filter("text_key is not null")
-        new = pairs if compared is None else pairs.join(compared, ["head", "text_key"], "left_anti")
-        keys = new.select(F.explode(F.array("head", "text_key")).alias("key")).distinct().checkpoint()
-        needed = keys.count()
-        if needed:
-            sent = F.broadcast(keys) if needed <= KEYS_SENT else keys
-            links = _similar(new, distinct, texts.join(sent, F.col("text_key") == F.col("key"), "left_semi"))
-            known = components.select("node", F.col("component").alias("other"))
-            components = connected_components(known.unionByName(links))
-        compared = pairs if compared is None else compared.unionByName(new)
-        members, limit = unsettled.select("text_key", "bucket"), limit * MORE
-    return components
+    groups = _groups(distinct).checkpoint()
+    components = connected_components(_links(_in_groups(groups), texts))
+    large = groups.filter("parts > 1")
+    if large.isEmpty():
+        return components
+    links = _links(_in_buckets(large, components), texts)
+    return connected_components(components.select("node", F.col("component").alias("other")).unionByName(links))
 
 
-def duplicate_classes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``class_id`` and ``class_size`` of every document.
-
-    Documents with the same text, or linked by a chain of texts that are 0.8 similar or more,
-    share a class, named by its smallest ``doc_id``. ASCII case and white space don't count.
-    A NULL, empty or white-space text has no shingle and is a class of its own; a text of
-    fewer than five words is one shingle. Repeated rows of one id are in one class, and a class
-    whose ids are all NULL has a NULL name. Other columns are ignored.
-    """
+def _classed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text_key`` of every document with its class and the text, ``kept_key``, that stands for it."""
     checkpoint_dir(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = keyed.mapInArrow(_keys_of, f"doc_id {kind}, text_key bigint, buckets array<bigint>, sketch binary").checkpoint()
+    signed = keyed.mapInArrow(_keys_of, f"doc_id {kind}, text_key bigint, buckets array<bigint>, size bigint").checkpoint()
     distinct = (
         signed.filter(F.size("buckets") > 0)
         .groupBy("text_key")
@@ -308,23 +269,53 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
             F.min("doc_id").alias("first_id"),
             F.count("*").alias("copies"),
             F.any_value("buckets").alias("buckets"),
-            F.any_value("sketch").alias("sketch"),
+            F.any_value("size").alias("size"),
         )
     )
-    components = similar_components(distinct, keyed)
-    root = F.coalesce("component", "text_key").alias("root")
-    rooted = distinct.drop("buckets", "sketch").join(components, F.col("text_key") == F.col("node"), "left").select(
-        "text_key", "first_id", "copies", root
+    linked = distinct.drop("buckets", "size").join(_with_roots(similar_components(distinct, keyed)), "text_key")
+    # A text without an id stands for its class only if no text has one.
+    least = F.min(F.struct(F.col("first_id").isNull(), "first_id", "text_key")).alias("least")
+    classes = linked.groupBy("component").agg(least, F.sum("copies").alias("class_size"))
+    named = join_spread(linked.select("text_key", "component"), classes, "component").selectExpr(
+        "text_key", "least.first_id as class_id", "class_size", "least.text_key as kept_key"
+    )
+    copied = distinct.filter("copies > 1").selectExpr("text_key", "first_id as class_id", "copies as class_size", "text_key as kept_key")
+    several = named.unionByName(copied.join(named, "text_key", "left_anti"))
+    # One text may have a third of all documents, so they are dealt over several tasks.
+    part = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
+    dealt = signed.select("doc_id", "text_key", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int").alias("part"))
+    alone = F.col("kept_key").isNull()
+    return dealt.join(several.select("*", part), ["text_key", "part"], "left").select(
+        "doc_id",
+        "text_key",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).cast("bigint").alias("class_size"),
+        F.coalesce("kept_key", "text_key").alias("kept_key"),
     )
-    classes = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size"))
-    named = rooted.select("text_key", "root").join(classes, "root").drop("root")
-    worded = F.size("buckets") > 0
-    with_words = signed.filter(worded).join(named, "text_key").select("doc_id", "class_id", "class_size")
-    without = signed.filter(~worded).select("doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("bigint").alias("class_size"))
-    return with_words.unionByName(without)
+
+
+def duplicate_classes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``class_id`` and ``class_size`` of every document.
+
+    Documents with the same text, or linked by a chain of texts that are 0.8 similar or more,
+    share a class, named by its smallest ``doc_id``. ASCII case and white space don't count.
+    A NULL, empty or white-space text has no shingle and is a class of its own; a text of
+    fewer than five words is one shingle. Repeated rows of one id are in one class, and a class
+    whose ids are all NULL has a NULL name. Other columns are ignored.
+    """
+    return _classed(docs).select("doc_id", "class_id", "class_size")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class, that of the smallest id; every column stays."""
-    copies = duplicate_classes(docs).filter(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each class, that of the smallest id; every column stays.
+
+    An id with several texts keeps those that stand for their class. Of rows that repeat both id
+    and text, one stays. Documents without words are no copies of each other, but for such repeats.
+    """
+    rows = _classed(docs).withColumn("stands", F.expr("doc_id <=> class_id and text_key = kept_key"))
+    rows = rows.groupBy("doc_id", "text_key").agg(F.count("*").alias("rows"), F.any_value("stands").alias("stands"))
+    marked = rows.filter("rows > 1 or not stands").selectExpr("doc_id as _id", "text_key as _key", "stands").checkpoint()
+    same = docs["doc_id"].eqNullSafe(marked["_id"]) & (F.xxhash64(docs["text"]) == marked["_key"])
+    single = docs.join(marked, same, "left_anti")
+    repeated = docs.join(marked.filter("stands"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(repeated)

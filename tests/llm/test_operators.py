@@ -70,7 +70,18 @@ def test_near_duplicates_share_a_class(docs):
     assert kept.columns == docs.columns and kept.count() == 9
 
 
-def test_copies_that_resemble_only_their_original_share_its_class(spark):
+def test_one_row_of_each_class_stays(spark):
+    # Made-up words; an id with two texts, repeated rows and rows without an id.
+    copied, own = " ".join(prose(40, 100)), " ".join(prose(41, 100))
+    edited = copied.replace(copied.split()[50], "edited")
+    rows = [(1, copied), (2, edited), (2, own), (3, ""), (3, ""), (4, None), (5, copied), (1, copied), (None, edited), (None, "no id here")]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, copied), (2, own), (3, ""), (4, None), (None, "no id here")], key=str)
+
+
+@pytest.mark.parametrize("part_bytes", [near_duplicates.PART_BYTES, 200_000])
+def test_copies_that_resemble_only_their_original_share_its_class(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(near_duplicates, "PART_BYTES", part_bytes)  # the smaller one cuts the group into parts
     # Made-up words, edited on purpose.
     base, draw = prose(20, 200), random.Random(20)
     copies = []
