@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from reelmart.llm.words import Words, slices, text_bytes
 
@@ -126,11 +127,12 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     kind, item_kind = (df.schema[c].dataType.simpleString() for df, c in ((docs, "doc_id"), (items, "item_id")))
     schema = f"doc_id {kind}, item_id {item_kind}, similarity double, first_word bigint"
+    item_type = to_arrow_type(items.schema["item_id"].dataType)
     found = docs.sparkSession.createDataFrame([], schema)
 
     def scan(block: Items) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            item_ids = pa.array(block.ids, pa.int64())
+            item_ids = pa.array(block.ids, item_type)
             for batch in batches:
                 data, offsets = text_bytes(batch.column(1))
                 rows = []

@@ -25,12 +25,45 @@ LICENSE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)(\.\w+)?$"
 #: The words by which public licences are stated, by SPDX identifier.
 TEMPLATES: list[tuple[str, str]] = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    (
+        "AGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version.",
+    ),
+    (
+        "BSD-2-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+        "that the following conditions are met:",
+    ),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    (
+        "BSD-3-Clause",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+    ),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    (
+        "GPL-2.0",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version.",
+    ),
+    (
+        "GPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("MIT", "Released under the MIT License."),
     (
@@ -45,6 +78,8 @@ TEMPLATES: list[tuple[str, str]] = [
 
 #: The licence of a file that reserves all rights and states no other; it is inherited like any other.
 RESERVED = "LicenseRef-All-Rights-Reserved"
+#: Licences that yield to any other stated in the same file, the last first: BSD-3-Clause holds the words of BSD-2-Clause.
+YIELDING = ["BSD-2-Clause", RESERVED]
 #: Statements of a fixed form, by SPDX identifier.
 _TITLE = r"(?im)^[^a-z0-9\n]*(?:the )?"
 STATEMENTS: list[tuple[str, str]] = [
@@ -147,7 +182,8 @@ def own_licenses(files: DataFrame) -> DataFrame:
     similarity = F.round(F.col("product") / F.col("norm"), 6)
     scored = products.join(norms, ["file", "unit"]).withColumn("similarity", similarity).filter(F.col("similarity") >= THRESHOLD)
     stated = scored.select("file", "license", "similarity").unionByName(_fixed_statements(files))
-    order = F.struct((F.col("license") == RESERVED).alias("reserved"), (-F.col("similarity")).alias("rank"), F.col("license"))
+    yields = F.array_position(F.array(*map(F.lit, YIELDING)), F.col("license")).alias("yields")
+    order = F.struct(yields, (-F.col("similarity")).alias("rank"), F.col("license"))
     best = stated.groupBy("file").agg(F.min(order).alias("best"))
     return best.select("file", "best.license", (-F.col("best.rank")).alias("similarity"))
 

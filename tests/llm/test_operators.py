@@ -215,6 +215,37 @@ def test_short_licence_statements_and_reserved_rights(spark):
     assert {r.doc_id: r.license for r in found} == {1: "MIT", 2: "MIT", 3: reserved, 4: reserved, 5: "ISC", 6: "MIT", 7: "MIT"}
 
 
+def test_standard_notices_are_recognised(spark):
+    bsd = (
+        "Copyright (c) 2020, Jane Doe\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must "
+        "retain the above copyright notice.\n\n"
+    )
+    third = (
+        "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products "
+        "derived from\n   this software without specific prior written permission.\n"
+    )
+    gnu = (
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as "
+        "published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n\nimport os\n"
+    )
+    isc = (
+        "Copyright 2020 Jane Doe\n\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is "
+        "hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.\n"
+    )
+    expected = {"BSD-2-Clause": bsd, "BSD-3-Clause": bsd + third, "GPL-3.0": gnu.format(""), "AGPL-3.0": gnu.format("Affero "), "ISC": isc}
+    files = [(i, f"{i}/LICENSE", text) for i, text in enumerate(expected.values())]
+    files += [(i, f"{i}/a.py", " ".join(prose(i, 40))) for i in range(20, 40)]
+    found = {r.doc_id: r.license for r in licenses.scan_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
+    assert [found[i] for i in range(5)] == list(expected)
+    assert all(found[i] is None for i in range(20, 40))
+
+
+def test_items_may_have_text_ids(spark, docs, texts):
+    items = spark.createDataFrame([("a", " ".join(texts[10].split()[100:150]))], "item_id string, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_items(docs, items).collect()] == [(10, "a")]
+
+
 def test_labeller_on_held_out_pages(spark):
     pages = [labelled_page(seed) for seed in range(50_000, 50_200)]
     found = fitted().label([vectors(blocks) for _, blocks, _ in pages])
