@@ -30,13 +30,14 @@ def flag_known(rows: DataFrame, column: str, keys: DataFrame, key: str, flag: st
 
     Repeated keys never multiply a row. A hot value of ``column`` would put all its rows into
     one task, so rows are dealt over ``SPREAD`` parts by their content, and every distinct key
-    is present in each part.
+    is present in each part. Both sides are shuffled: Spark's size estimate doesn't count the
+    repeated keys, so it would broadcast millions of them through the driver.
     """
     parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
     known = keys.select(F.col(key).alias("_key")).distinct().select("_key", parts.alias("_key_part"), F.lit(True).alias(flag))
     dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)).cast("int"))
     same = (dealt[column] == known["_key"]) & (dealt["_part"] == known["_key_part"])
-    return dealt.join(known, same, "left").drop("_part", "_key", "_key_part")
+    return dealt.join(known.hint("merge"), same, "left").drop("_part", "_key", "_key_part")
 
 
 def join_spread(rows: DataFrame, lookup: DataFrame, column: str) -> DataFrame:

@@ -149,3 +149,9 @@ def test_flag_known_joins_a_hot_key_in_several_tasks(spark):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert len(tasks) > 3 and max(r["count"] for r in tasks) < 300
+
+
+def test_flag_known_sends_no_repeated_keys_through_the_driver(spark):
+    rows = spark.createDataFrame([(1, 7), (2, 8)], "id long, user_id long")
+    flagged = flag_known(rows, "user_id", spark.range(100), "id", "known")
+    assert "Broadcast" not in flagged._jdf.queryExecution().executedPlan().toString()
