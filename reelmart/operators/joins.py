@@ -40,11 +40,11 @@ def flag_known(rows: DataFrame, column: str, keys: DataFrame, key: str, flag: st
     return dealt.join(known.hint("merge"), same, "left").drop("_part", "_key", "_key_part")
 
 
-def join_spread(rows: DataFrame, lookup: DataFrame, column: str) -> DataFrame:
-    """Inner join of ``rows`` with ``lookup`` on ``column``, with the rows of a hot value dealt over ``SPREAD`` tasks.
+def join_spread(rows: DataFrame, lookup: DataFrame, *columns: str) -> DataFrame:
+    """Inner join of ``rows`` with ``lookup`` on ``columns``, with the rows of a hot value dealt over ``SPREAD`` tasks.
 
     ``lookup`` is repeated as often, so it should have few rows per value, such as an aggregate.
     """
     dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)).cast("int"))
     repeated = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    return dealt.join(repeated, [column, "_part"]).drop("_part")
+    return dealt.join(repeated, [*columns, "_part"]).drop("_part")

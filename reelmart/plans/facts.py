@@ -11,11 +11,11 @@ time, and moves genres and tags into two de-duplicated bridge tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.calendar import age_group, time_of_day_micros, to_date
-from reelmart.operators.joins import broadcast_if_small, flag_known
+from reelmart.operators.joins import broadcast_if_small, flag_known, join_spread
 from reelmart.operators.sequences import latest_before
 
 RATING_COLUMNS = ["id", "user_id", "movie_id", "rating", "rated_at"]
@@ -151,19 +151,26 @@ def bridge_movie_genres(movie_genres: DataFrame, genres: DataFrame, dim_genres:
 
 
 def bridge_rating_tags(corrected_rows: DataFrame, tags: DataFrame, dim_tags: DataFrame) -> DataFrame:
-    """Distinct (fact_rating_id, dim_tags_id): tags the rating's user gave the same movie."""
+    """Distinct (fact_rating_id, dim_tags_id): tags the rating's user gave the same movie.
+
+    A user who rates and tags one movie over and over has as many links as the product of both, so
+    links are neither gathered in one task nor compared with each other. Only a rating id that comes in
+    several rows can reach a tag twice; repeats are removed among the links of such ids.
+    """
     given = (
         tags.where(F.col("tags").isNotNull())
         .select("user_id", "movie_id", F.col("tags").alias("tag"))
         .distinct()
     )
     keyed = given.join(dim_tags, "tag").select("user_id", "movie_id", "dim_tags_id")
-    rated = corrected_rows.select("id", "user_id", "movie_id").distinct()
-    return (
-        rated.join(keyed, ["user_id", "movie_id"])
-        .select(F.col("id").alias("fact_rating_id"), "dim_tags_id")
-        .distinct()
-    )
+    rated = corrected_rows.select("id", "user_id", "movie_id")
+    rated = rated.withColumn("_restated", F.count(F.lit(1)).over(Window.partitionBy("id")) > 1)
+
+    def links(rows: DataFrame) -> DataFrame:
+        joined = join_spread(rows.select("id", "user_id", "movie_id"), keyed, "user_id", "movie_id")
+        return joined.select(F.col("id").alias("fact_rating_id"), "dim_tags_id")
+
+    return links(rated.where(~F.col("_restated"))).unionByName(links(rated.where("_restated")).distinct())
 
 
 def fact_ratings_user_versions(ratings: DataFrame, versions: DataFrame, occupations: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.functions.calendar import age_group, time_of_day_micros
-from reelmart.operators.joins import flag_known
+from reelmart.operators.joins import flag_known, join_spread
 from reelmart.operators.keys import dense_key, dense_rank
 from reelmart.operators.sequences import neighbour_values, running_max_before, sessionize
+from reelmart.plans.facts import bridge_rating_tags
 
 
 @pytest.mark.parametrize("partitions", ["1", "3", "8"])
@@ -155,3 +156,30 @@ def test_flag_known_sends_no_repeated_keys_through_the_driver(spark):
     rows = spark.createDataFrame([(1, 7), (2, 8)], "id long, user_id long")
     flagged = flag_known(rows, "user_id", spark.range(100), "id", "known")
     assert "Broadcast" not in flagged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_join_spread_deals_a_hot_pair_over_several_tasks(spark):
+    rows = spark.range(2000).selectExpr("id", "1 as user_id", "2 as movie_id")
+    lookup = spark.createDataFrame([(1, 2, "x"), (1, 2, "y"), (1, 3, "z")], "user_id int, movie_id int, tag string")
+    off = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in off}
+    try:
+        for name, value in off.items():
+            spark.conf.set(name, value)
+        joined = join_spread(rows, lookup, "user_id", "movie_id")
+        counts = joined.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r["count"] for r in counts) == 4000
+    assert len(counts) > 1
+
+
+def test_bridge_rating_tags_keeps_one_link_of_a_restated_rating(spark):
+    # Rating 1 was restated with another value, rating 2 for another movie with the same tag.
+    rated = [(1, 1, 1, 3), (1, 1, 1, 4), (2, 1, 1, 5), (2, 1, 2, 5), (3, 2, 1, 1)]
+    rows = spark.createDataFrame(rated, "id long, user_id long, movie_id long, rating long")
+    tags = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (1, 1, "b"), (1, 2, "a")], "user_id long, movie_id long, tags string")
+    keys = spark.createDataFrame([(1, "a"), (2, "b")], "dim_tags_id long, tag string")
+    links = bridge_rating_tags(rows, tags, keys).collect()
+    assert sorted(map(tuple, links)) == [(1, 1), (1, 2), (2, 1), (2, 2)]
