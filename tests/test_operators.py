@@ -12,6 +12,7 @@ from reelmart.functions.calendar import age_group, time_of_day_micros
 from reelmart.operators.joins import flag_known, join_spread
 from reelmart.operators.keys import dense_key, dense_rank
 from reelmart.operators.sequences import neighbour_values, running_max_before, sessionize
+from reelmart.operators.sessions import rating_sessions
 from reelmart.plans.facts import bridge_rating_tags
 
 
@@ -183,3 +184,16 @@ def test_bridge_rating_tags_keeps_one_link_of_a_restated_rating(spark):
     keys = spark.createDataFrame([(1, "a"), (2, "b")], "dim_tags_id long, tag string")
     links = bridge_rating_tags(rows, tags, keys).collect()
     assert sorted(map(tuple, links)) == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def test_sessions_run_on_over_several_hours_with_few_shuffles(spark, capsys):
+    minutes = [50, 75, 100, 125, 125, 150, 181, 300]
+    rows = [(i, 1, i % 2, 3, dt.datetime(2020, 1, 1) + dt.timedelta(minutes=m)) for i, m in enumerate(minutes)]
+    ratings = spark.createDataFrame(
+        rows + rows[:2], "id long, user_id long, movie_id long, rating long, rated_at timestamp_ntz"
+    )
+    sessions = rating_sessions(ratings)
+    found = sorted((r.session_start.hour * 60 + r.session_start.minute, r.rating_count, r.distinct_movies) for r in sessions.collect())
+    assert found == [(50, 6, 2), (181, 1, 1), (300, 1, 1)]
+    rating_sessions(ratings).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 5
