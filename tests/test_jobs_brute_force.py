@@ -126,6 +126,20 @@ def test_similar_movies_blocks_do_not_change_result(spark):
         assert all(math.isclose(x, y, rel_tol=1e-12) for x, y in zip((dot, na, nb), m[1:]))
 
 
+def test_pairs_with_few_common_users_are_left_out_and_heavy_users_count(spark):
+    # Users 0 and 1 rate every movie, so alone they make up most pairs.
+    rows = [(u, m, float(1 + (u * m) % 5)) for u in range(60) for m in range(40) if u < 2 or (u + m * m) % 11 < 2]
+    sums = defaultdict(lambda: [0, 0.0, 0.0, 0.0])
+    for u, a, p in rows:
+        for v, b, q in rows:
+            if u == v and a < b:
+                sums[a, b] = [x + y for x, y in zip(sums[a, b], (1, p * q, p * p, q * q))]
+    prefs = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, p double")
+    found = similarity.co_rating_sums(prefs, block_users=5, block_movies=7, min_common=6).collect()
+    assert {(r.a, r.b): list(r)[2:] for r in found} == {pair: x for pair, x in sums.items() if x[0] >= 6}
+    assert 0 < len(found) < len(sums)
+
+
 def test_recommendations_are_unrated_and_ten(spark):
     base = data_dir("sf0.001")
     recs = jobs.movie_recommendations(spark, base).collect()
