@@ -10,7 +10,7 @@ import pytest
 
 from reelmart import jobs
 from reelmart.functions.text import fold_tag
-from reelmart.plans import duplicates, facts, loads, quality
+from reelmart.plans import duplicates, facts, loads, profile, quality
 from reelmart.plans.refresh import published_tables
 from reelmart.plans.star import Star
 from reelmart.sources.tables import read_table
@@ -165,3 +165,13 @@ def test_distinctive_tags(spark, dataset):
     expected = {(m, i): (tag, n, k, -score) for m, of in ranked.items() for i, (score, tag, n, k) in enumerate(sorted(of)[:10], 1)}
     found = {(row.movie_id, row.rank): tuple(row)[2:] for row in jobs.distinctive_movie_tags(spark, base).collect()}
     assert found == expected
+
+
+def test_profile_counts_integers_and_times_without_their_texts(spark):
+    rows = spark.sql("SELECT 10 AS id, TIMESTAMP_NTZ '2021-03-28 02:30:00.5' AS at, 'b' AS name UNION ALL SELECT 9, NULL, ''")
+    rows = rows.withColumn("id", rows.id.cast("bigint"))
+    texts = {(r.column_name, r.text) for r in profile._value_counts("t", rows).where("n > 0").collect()}
+    assert texts == {("id", None), ("at", None), ("name", "b"), ("name", "")}
+    found = {r.column_name: (r.distinct_count, r.min_value, r.max_value) for r in profile.profile_tables({"t": rows}).collect()}
+    time = "2021-03-28 02:30:00.500000"
+    assert found == {"id": (2, "9", "10"), "at": (1, time, time), "name": (2, "", "b")}
