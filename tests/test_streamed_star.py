@@ -87,3 +87,29 @@ def test_means_and_a_batch_that_was_stopped(spark, scratch, monkeypatch):
     means = {row.dim_movie_id: row.avg_rating for row in whole.dim_movies.collect()}
     found = {row.dim_movie_id: row.avg_rating for row in star.dim_movies(inputs.movies).collect()}
     assert found == pytest.approx(means)
+
+
+def test_a_batch_shuffles_its_ratings_once(spark, scratch, monkeypatch, capsys):
+    at = dt.datetime(2020, 1, 1, 10)
+    times = [at, at + dt.timedelta(microseconds=5), at, None, at]
+    rows = [(i, user, 1, 3, time) for i, (user, time) in enumerate(zip([1, 1, 2, 1, None], times))]
+    ratings = spark.createDataFrame(rows + rows, "id long, user_id long, movie_id long, rating long, rated_at timestamp_ntz")
+    tags = spark.createDataFrame([(1, 1, "a")], "user_id long, movie_id long, tags string")
+    star = StreamedStar(spark, f"{scratch}/star", spark.createDataFrame([(1,)], "dim_user_id long"))
+    plans, write = [], star.logs["fact_ratings"].write
+
+    def planned(rows, batch):
+        capsys.readouterr()
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        write(rows, batch)
+
+    monkeypatch.setattr(star.logs["fact_ratings"], "write", planned)
+    star.take_in(ratings, tags, 0)
+    star.take_in(ratings, tags, 1)  # the same rows again
+    found = sorted((row.fact_rating_id, row.rated_at, row.tag) for row in star.tagged_ratings().collect())
+    assert found == [(0, times[0], "a"), (1, times[1], "a")]
+    reasons = sorted((row.id, row.reason) for row in star.table("rejected_ratings").collect())
+    assert reasons == [(2, "user_not_in_dim_users"), (3, "rated_at_null"), (4, "user_not_in_dim_users")]
+    assert [plan.count("Exchange hashpartitioning(fact_rating_id") for plan in plans] == [1, 1]
+    assert not any("Exchange hashpartitioning(user_id" in plan for plan in plans)
