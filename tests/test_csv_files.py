@@ -64,6 +64,19 @@ def test_records_across_splits(spark, scratch, small_splits):
     assert sorted((row.id, row.tags) for row in accepted.collect()) == rows and rejected.count() == 0
 
 
+def test_lines_that_are_records_stay_where_they_are_read(spark, scratch, small_splits, capsys):
+    # Made-up ratings; splits end within lines.
+    path = os.path.join(scratch, "ratings.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("id,user_id,movie_id,rating,rated_at\n" + "".join(f'{i},"{i % 7}",2,3,\n' for i in range(500)))
+    read = read_records(spark, path, "ratings.csv")
+    rows = read.collect()
+    assert sorted((row.line_no, row.line.split(",")[0]) for row in rows)[1:] == [(i + 2, str(i)) for i in range(500)]
+    read.explain()
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in final and not [line for line in final.splitlines() if "Sort [" in line and "place" in line]
+
+
 def test_quoted_and_unquoted_empty_fields(spark, scratch):
     # Made-up file for the test.
     path = os.path.join(scratch, "users.csv")
