@@ -96,8 +96,10 @@ def corrected_rating_rows(ratings: DataFrame, dim_users: DataFrame) -> DataFrame
     rating's own columns (hour, month, weekday) aggregate these rows directly
     instead of joining the calendar dimensions back. Repeats go before the join, and the
     user side is not aggregated, so adaptive execution can split the ratings of a hot user.
+    Few rows repeat, so they are shuffled by id before they are compared: a task that reads
+    a large file then doesn't hold all its ratings in memory.
     """
-    rows = ratings.select(*RATING_COLUMNS).where(F.col("rated_at").isNotNull()).distinct()
+    rows = ratings.select(*RATING_COLUMNS).where(F.col("rated_at").isNotNull()).repartition("id").distinct()
     known = dim_users.select(F.col("dim_user_id").alias("_known_user"))
     return rows.join(known, rows["user_id"] == known["_known_user"], "left_semi")
 
