@@ -19,7 +19,7 @@ from reelmart.functions.calendar import am_pm, to_date
 from reelmart.functions.text import folded_tag
 from reelmart.operators.joins import join_spread
 from reelmart.operators.keys import dense_rank
-from reelmart.plans.facts import genre_names_by_movie
+from reelmart.plans.facts import genre_names_by_movie, ratings_per_user_and_movie
 from reelmart.plans.reports import mean_of
 
 
@@ -223,13 +223,11 @@ def gender_rating_gap_by_genre(
 
 def user_favorite_genre(ratings: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
     """Each rater's most-rated genre; ties go to the genre name first in code point order."""
-    per = ratings.where(F.col("user_id").isNotNull()).groupBy("user_id", "movie_id").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
     counts = (
-        per.join(genre_names_by_movie(movie_genres, genres), "movie_id")
+        ratings_per_user_and_movie(ratings)
+        .join(genre_names_by_movie(movie_genres, genres), "movie_id")
         .groupBy("user_id", "genre")
-        .agg(F.sum("_n").cast("bigint").alias("rating_count"))
+        .agg(F.sum("n").cast("bigint").alias("rating_count"))
     )
     # At most one row per genre for each user, so every window partition is small.
     w = Window.partitionBy("user_id").orderBy(F.col("rating_count").desc(), F.col("genre").asc())
