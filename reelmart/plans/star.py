@@ -54,6 +54,11 @@ class Star:
     def corrected_rows(self) -> DataFrame:
         return facts.corrected_rating_rows(self.inputs.ratings, self.dim_users)
 
+    @cached_property
+    def rated_movies(self) -> DataFrame:
+        """Rating id, user and movie of every row of the corrected fact."""
+        return self.corrected_rows.select("id", "user_id", "movie_id")
+
     @cached_property
     def fact_ratings(self) -> DataFrame:
         i = self.inputs
@@ -70,7 +75,7 @@ class Star:
 
     @cached_property
     def bridge_rating_tags(self) -> DataFrame:
-        return facts.bridge_rating_tags(self.corrected_rows, self.inputs.tags, self.dim_tags)
+        return facts.bridge_rating_tags(self.rated_movies, self.inputs.tags, self.dim_tags)
 
     @cached_property
     def movie_genre_names(self) -> DataFrame:
@@ -79,6 +84,10 @@ class Star:
     def with_tables(self, **tables: DataFrame) -> "Star":
         """Use already built tables (for example, ones read back after writing) for later builds."""
         self.__dict__.update(tables)
+        if self.mode == "corrected" and "fact_ratings" in tables:
+            self.__dict__["rated_movies"] = tables["fact_ratings"].selectExpr(
+                "fact_rating_id AS id", "dim_user_id AS user_id", "dim_movie_id AS movie_id"
+            )
         return self
 
     def published(self) -> dict[str, DataFrame]:
