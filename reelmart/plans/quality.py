@@ -175,10 +175,11 @@ def key_resolution(child: DataFrame, column: str, parent: DataFrame, parent_key:
 def star_key_check(star) -> DataFrame:
     """Fact and bridge keys of a corrected star that resolve to no dimension row.
 
-    The fact feeds five of the seven checks, so it is checkpointed once (into the
-    shared checkpoint folder) instead of being rebuilt for each.
+    The fact feeds five of the seven checks and the tag bridge, so it is checkpointed once
+    (into the shared checkpoint folder) instead of being rebuilt for each.
     """
     fact = star.fact_ratings.checkpoint()
+    star.with_tables(fact_ratings=fact)
     checks = [
         (fact, "dim_user_id", star.dim_users, "dim_user_id", "fact.dim_user_id"),
         (fact, "dim_movie_id", star.dim_movies, "dim_movie_id", "fact.dim_movie_id"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,10 @@ from reelmart.operators.joins import flag_known, join_spread
 from reelmart.operators.keys import dense_key, dense_rank
 from reelmart.operators.sequences import neighbour_values, running_max_before, sessionize
 from reelmart.operators.sessions import rating_sessions
-from reelmart.plans.facts import bridge_rating_tags
+from reelmart.plans.facts import bridge_rating_tags, corrected_rating_rows, ratings_per_user_and_movie
+from reelmart.plans.loads import current_ratings
+from reelmart.plans.star import Star
+from reelmart.streaming.sessions import STRETCHES, joined_sessions
 
 
 @pytest.mark.parametrize("partitions", ["1", "3", "8"])
@@ -197,3 +201,39 @@ def test_sessions_run_on_over_several_hours_with_few_shuffles(spark, capsys):
     assert found == [(50, 6, 2), (181, 1, 1), (300, 1, 1)]
     rating_sessions(ratings).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 5
+
+
+def _plan(frame, capsys) -> str:
+    capsys.readouterr()
+    frame.explain()
+    return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+
+def test_ratings_are_shuffled_before_they_are_compared_or_counted(spark, capsys):
+    rated_at = dt.datetime(2020, 1, 1)
+    rows = [(1, 1, 1, 3, rated_at), (1, 1, 1, 3, rated_at), (2, 1, 1, 4, rated_at), (3, None, 1, 4, rated_at), (4, 9, 2, 4, None)]
+    ratings = spark.createDataFrame(rows, "id long, user_id long, movie_id long, rating long, rated_at timestamp_ntz")
+    users = spark.createDataFrame([(1,), (9,)], "dim_user_id long")
+    kept, counts = corrected_rating_rows(ratings, users), ratings_per_user_and_movie(ratings)
+    assert sorted(row.id for row in kept.collect()) == [1, 2]
+    assert sorted(map(tuple, counts.collect())) == [(1, 1, 3), (9, 2, 1)]
+    for frame in (kept, counts, current_ratings(ratings)):
+        plan = _plan(frame, capsys)
+        # Plans list the scan last: nothing is aggregated between it and the shuffle.
+        assert plan.rindex("Aggregate") < plan.rindex("Exchange hashpartitioning")
+
+
+def test_tag_bridge_is_built_from_the_fact_that_is_there(spark):
+    fact = spark.createDataFrame([(1, 1, 1), (2, 1, 2)], "fact_rating_id long, dim_user_id long, dim_movie_id long")
+    tags = spark.createDataFrame([(1, 1, "a")], "user_id long, movie_id long, tags string")
+    keys = spark.createDataFrame([(1, "a")], "dim_tags_id long, tag string")
+    star = Star(SimpleNamespace(tags=tags), "corrected").with_tables(fact_ratings=fact, dim_tags=keys)
+    assert [tuple(row) for row in star.bridge_rating_tags.collect()] == [(1, 1)]
+
+
+def test_stretches_are_shuffled_once_to_join_sessions(spark, capsys):
+    minute = 60_000_000
+    totals = [(1, 0, 5 * minute, 20 * minute, 2), (1, 30 * minute, 50 * minute, 50 * minute, 1), (1, 0, minute, minute, 1), (1, 90 * minute, 95 * minute, 95 * minute, 1)]
+    sessions = joined_sessions(spark.createDataFrame(totals, STRETCHES), 1800)
+    assert sorted((row.session_start.minute, row.rating_count) for row in sessions.collect()) == [(1, 4), (35, 1)]
+    assert _plan(sessions, capsys).count("Exchange hashpartitioning") == 1
